@@ -19,19 +19,21 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestkey.operators.ordering import file_processing_order
+from nestkey.operators.ordering import file_processing_order, processing_order
 from nestkey.operators.rules import DEFAULT_RULES, Rules
 from nestkey.plans.curated import curated_staging_rows
 from nestkey.plans.publish import publish_tables
 from nestkey.plans.targets import (
     accepted_rows, key_conflicts_from_projections, merge_target, project_target,
     rejected_documents, target_rows_from_projection, winners)
+from nestkey.sources.landing import (
+    DEFAULT_PREFIX, classify_landing_objects, parse_documents, quarantine_invalid)
 from nestkey.sources.snapshot import overwrite_table
 
 TARGET_TABLES = {"material": "material_target", "sales": "sales_org_target", "uom": "uom_target"}
 
-REPORT_COLUMNS = ("file_name", "load_order", "status", "reason", "staging_rows",
-                  "material_rows", "sales_rows", "uom_rows")
+COUNT_COLUMNS = ("staging_rows", "material_rows", "sales_rows", "uom_rows")
+REPORT_COLUMNS = ("file_name", "load_order", "status", "reason", *COUNT_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,7 @@ def load_staged(staged: DataFrame, targets: dict[str, DataFrame], order: DataFra
                       .otherwise(F.lit("rejected")).alias("status"),
                       "reason",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                        for c in ("staging_rows", "material_rows", "sales_rows", "uom_rows")]))
+                        for c in COUNT_COLUMNS]))
     report_path = f"{out_dir}/report"
     report.write.mode("overwrite").parquet(report_path)
     staged.unpersist()
@@ -96,3 +98,55 @@ def curated_master_load(feed: DataFrame, targets: dict[str, DataFrame], out_dir:
     order = order.select("file_name", "load_order").persist(StorageLevel.MEMORY_AND_DISK)
     result = load_staged(staged, targets, order, out_dir, load_date)
     return LoadResult(result.report, result.run_dir, staging_path, result.rejections_path)
+
+
+def object_entries(classified: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per landing object: 'ignored', 'rejected' before parsing (reason 'malformed' or
+    'no_envelope'), or its document's load status, reason and counts."""
+    doc = entries.select("file_name", F.col("status").alias("__s"),
+                         F.col("reason").alias("__r"), *COUNT_COLUMNS)
+    ok = F.col("status") == "ok"
+    joined = classified.join(doc, "file_name", "left")
+    return joined.select(
+        "object_key", "file_name", "modified_at",
+        F.when(F.col("status") == "ignored", F.lit("ignored"))
+        .when(ok, F.coalesce("__s", F.lit("loaded"))).otherwise(F.lit("rejected"))
+        .alias("status"),
+        F.when(ok, F.col("__r")).when(F.col("status") != "ignored", F.col("status"))
+        .alias("reason"),
+        *[F.when(ok, F.coalesce(F.col(c), F.lit(0))).cast("bigint").alias(c)
+          for c in COUNT_COLUMNS])
+
+
+def selected_order(objects: DataFrame) -> DataFrame:
+    """Processing order of the selected objects, by name stamp or landing time, then name."""
+    selected = objects.filter(F.col("status") != "ignored")
+    return processing_order(selected.select("file_name", F.col("modified_at").alias("landed")))
+
+
+def landing_report(objects: DataFrame) -> DataFrame:
+    """Per landing object: processing order among selected objects, status and counts."""
+    order = selected_order(objects)
+    return objects.join(order.select("file_name", "load_order"), "file_name", "left").select(
+        "object_key",
+        F.when(F.col("status") != "ignored", F.col("load_order")).alias("load_order"),
+        "status", "reason", *COUNT_COLUMNS, "file_name")
+
+
+def landing_zone_master_load(landing: DataFrame, targets: dict[str, DataFrame], out_dir: str,
+                             load_date=None, rules: Rules = DEFAULT_RULES,
+                             prefix: str = DEFAULT_PREFIX) -> LoadResult:
+    """The curated load from raw landing objects: select and validate objects, quarantine the
+    bad ones under ``out_dir/quarantine``, parse the rest and load them like the feed."""
+    classified = classify_landing_objects(landing, prefix).persist(StorageLevel.MEMORY_AND_DISK)
+    quarantine_invalid(classified, f"{out_dir}/quarantine")
+    feed = overwrite_table(parse_documents(classified), f"{out_dir}/parsed")
+    objects = classified.select("object_key", "file_name", "modified_at", "status")
+    order = selected_order(objects)
+    result = curated_master_load(feed, targets, out_dir, load_date, rules, order=order)
+    report = landing_report(object_entries(objects, result.report))
+    report_path = f"{out_dir}/objects"
+    report.write.mode("overwrite").parquet(report_path)
+    classified.unpersist()
+    return LoadResult(landing.sparkSession.read.parquet(report_path), result.run_dir,
+                      result.staging_path, result.rejections_path)

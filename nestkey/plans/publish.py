@@ -41,7 +41,8 @@ def publish_tables(frames: dict[str, DataFrame], root: str) -> str:
 def latest_run(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest committed run, or None when nothing was published yet."""
     try:
-        commits = spark.read.schema("run_id string, run_dir string").json(_commits(root))
+        commits = (spark.read.schema("run_id string, run_dir string")
+                   .option("recursiveFileLookup", "true").json(_commits(root)))
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return None

@@ -255,40 +255,49 @@ def rejected_documents(conflicts: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- merges
 
 
-def winners(rows: DataFrame, order: DataFrame, target: str) -> DataFrame:
+def winners(rows: DataFrame, order: DataFrame, target: str,
+            order_col: str = "load_order") -> DataFrame:
     """Per target key, the incoming row of the latest document in processing order.
 
     ``rows`` holds each accepted document's distinct rows (one per key); ``order`` has
-    ``file_name`` and ``load_order``. Winner selection is a partial aggregation.
+    ``file_name`` and ``order_col`` (any comparable type). Winner selection is a partial
+    aggregation, so a key present in every document never gathers in one task. The winning
+    document's order value is kept as ``__order``.
     """
     keys = list(TARGET_KEYS[target])
     cols = [c for c in column_names(TARGET_COLUMNS[target]) if c not in keys]
-    ranked = rows.join(order.select("file_name", "load_order"), "file_name")
+    ranked = rows.join(order.select("file_name", F.col(order_col).alias("__order")), "file_name")
     best = ranked.groupBy(*keys).agg(
-        F.max_by(F.struct(*cols), F.col("load_order")).alias("__w"))
-    return best.select(*keys, *[F.col("__w")[c].alias(c) for c in cols])
+        F.max_by(F.struct(*cols, "__order"), F.col("__order")).alias("__w"))
+    return best.select(*keys, *[F.col("__w")[c].alias(c) for c in cols],
+                       F.col("__w")["__order"].alias("__order"))
 
 
 def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str],
            update_cols: Sequence[str], insert_only_cols: Sequence[str],
-           columns: Sequence[str]) -> DataFrame:
+           columns: Sequence[str], newer: Column | None = None) -> DataFrame:
     """Merge ``incoming`` (one row per key) into ``target`` on ``keys`` with NULLs equal.
 
     Matched target rows (all of them, when the target holds a key twice) take
     ``update_cols`` from incoming, NULLs included, and keep everything else; new keys are
-    inserted whole; target rows without an incoming key stay as they are.
+    inserted whole; target rows without an incoming key stay as they are. ``newer``, an
+    expression over the joined columns, can veto updates of matched rows.
     """
-    t = target.select(*columns, F.lit(True).alias("__in_target"))
-    i = incoming.select(*columns, F.lit(True).alias("__incoming"))
+    extra_t = [c for c in target.columns if c.startswith("__") and c not in columns]
+    extra_i = [c for c in incoming.columns if c.startswith("__") and c not in columns]
+    t = target.select(*columns, *extra_t, F.lit(True).alias("__in_target"))
+    i = incoming.select(*columns, *extra_i, F.lit(True).alias("__incoming"))
     joined = join_on_key(t, i, keys, "full", suffixes=("__t", "__i"))
-    matched_or_new = F.col("__incoming").isNotNull()
     in_target = F.col("__in_target").isNotNull()
+    takes_incoming = F.col("__incoming").isNotNull()
+    if newer is not None:
+        takes_incoming = takes_incoming & (~in_target | F.coalesce(newer, F.lit(True)))
     out = []
     for c in columns:
         if c in keys:
             out.append(F.col(c))
         elif c in update_cols:
-            out.append(F.when(matched_or_new, F.col(f"{c}__i")).otherwise(F.col(f"{c}__t")).alias(c))
+            out.append(F.when(takes_incoming, F.col(f"{c}__i")).otherwise(F.col(f"{c}__t")).alias(c))
         elif c in insert_only_cols:
             out.append(F.when(in_target, F.col(f"{c}__t")).otherwise(F.col(f"{c}__i")).alias(c))
         else:
@@ -297,8 +306,13 @@ def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str],
 
 
 def merge_target(target_table: DataFrame, winning: DataFrame, target: str,
-                 load_date=None) -> DataFrame:
-    """Apply winning incoming rows to a stored target with that target's update rules."""
+                 load_date=None, applied_order: DataFrame | None = None) -> DataFrame:
+    """Apply winning incoming rows to a stored target with that target's update rules.
+
+    With ``applied_order`` (``file_name`` and ``__order`` of documents applied earlier), a
+    stored row written by a document that sorts after the incoming one is left as it is, so
+    documents may arrive in any order and still end where processing order says.
+    """
     columns = column_names(TARGET_COLUMNS[target])
     keys = TARGET_KEYS[target]
     date = load_date_column(load_date)
@@ -310,7 +324,14 @@ def merge_target(target_table: DataFrame, winning: DataFrame, target: str,
         update = [c for c in columns if c not in keys and c not in insert_only]
     stamp = LOAD_DATE_COLUMNS[target][1]
     incoming = winning.withColumns({"created_date": date, stamp: date})
-    return upsert(target_table, incoming, keys, update, insert_only, columns)
+    newer = None
+    if applied_order is not None:
+        target_table = target_table.join(
+            applied_order.select(F.col("file_name").alias("filename"),
+                                 F.col("__order").alias("__stored_order")),
+            "filename", "left")
+        newer = F.col("__order") >= F.col("__stored_order")
+    return upsert(target_table, incoming, keys, update, insert_only, columns, newer)
 
 
 def accepted_rows(rows: DataFrame, rejected: DataFrame) -> DataFrame:
