@@ -105,8 +105,8 @@ OUTER_UNIT_COLUMNS = (
 )
 OUTER_COLUMNS = (
     DOC, *KEY, *OUTER_HEADER_COLUMNS, *CLASS_PAIR_COLUMNS,
-    "salesOrg", "distributionChannel", "materialGroupFive", "unitOfMeasure",
-    "sales_text", "sales_language", "description", "materiallanguage", *OUTER_UNIT_COLUMNS,
+    "salesOrg", "distributionChannel", "materialGroupFive", "sales_text", "sales_language",
+    "unitOfMeasure", "description", "materiallanguage", *OUTER_UNIT_COLUMNS,
 )
 OUTER_SHOWN_COLUMNS = tuple(c for c in OUTER_COLUMNS if c not in OUTER_HEADER_COLUMNS)
 
