@@ -77,12 +77,22 @@ def _distinct_keys(df: DataFrame) -> DataFrame:
     return df.select(*DOC_KEY).distinct()
 
 
+def survivor_filter(df: DataFrame, feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Rows of ``df`` whose (document, K) has a kept class pair and an exact-language
+    description. K has a kept pair exactly when it has a kept class and a kept
+    characteristic, so existence is tested on those two key sets, never on their product."""
+    classes = nested.material_classes(feed).filter(class_condition(rules))
+    chars = nested.material_characteristics(feed).filter(characteristic_condition(rules))
+    out = semi_join_on_key(df, classes, DOC_KEY)
+    out = semi_join_on_key(out, chars, DOC_KEY)
+    return semi_join_on_key(out, english_descriptions(feed, rules), DOC_KEY)
+
+
 def surviving_materials(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """(document, K) that reach curated staging: an eligible record, at least one kept class
     pair and at least one exact-language description."""
     elig = _distinct_keys(eligible_records(feed, rules).select(*CARRY))
-    with_pairs = semi_join_on_key(elig, curated_class_pairs(feed, rules), DOC_KEY)
-    return semi_join_on_key(with_pairs, english_descriptions(feed, rules), DOC_KEY)
+    return survivor_filter(elig, feed, rules)
 
 
 def _staging_children(feed: DataFrame, rules: Rules):

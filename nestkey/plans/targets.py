@@ -28,7 +28,7 @@ from nestkey.operators.nested import CARRY
 from nestkey.operators.relational import anti_join_on_key, join_on_key, key_array, semi_join_on_key
 from nestkey.operators.rules import DEFAULT_RULES, Rules
 from nestkey.plans.curated import (
-    DOC_KEY, curated_class_pairs, eligible_headers, english_descriptions, scoped_sales_pairs)
+    DOC_KEY, eligible_headers, english_descriptions, scoped_sales_pairs, survivor_filter)
 from nestkey.schema import (
     HEADER_COLUMNS, MATERIAL_TARGET_COLUMNS, SALES_TARGET_COLUMNS, UOM_TARGET_COLUMNS,
     UNIT_COLUMNS, column_names)
@@ -146,9 +146,7 @@ def typed_rows(projected: DataFrame, target: str) -> DataFrame:
 def _surviving_headers(feed: DataFrame, rules: Rules) -> DataFrame:
     """Eligible header rows of (document, K) with a kept class pair and an exact-language
     description: exactly the records that produce staging rows."""
-    headers = eligible_headers(feed, rules).drop("rule")
-    with_pairs = semi_join_on_key(headers, curated_class_pairs(feed, rules), DOC_KEY)
-    return semi_join_on_key(with_pairs, english_descriptions(feed, rules), DOC_KEY)
+    return survivor_filter(eligible_headers(feed, rules).drop("rule"), feed, rules)
 
 
 def _blank_to_null_all(df: DataFrame, keep: Sequence[str] = ("file_name",)) -> DataFrame:
