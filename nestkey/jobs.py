@@ -369,3 +369,8 @@ def material_record_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_material_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.latest_material_records(read_feed(spark, data_dir))
+
+
+def staging_rows_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated staging rows each document would stage, from per-key counts."""
+    return curated.staging_rows_per_document(read_feed(spark, data_dir))

@@ -98,7 +98,7 @@ def eligible_source_bc(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 def eligible_materials(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Union of both rules in one pass: the two sources are disjoint, so one OR filter
-    equals the reference's append of two filtered copies, without scanning twice."""
+    equals appending two filtered copies, without scanning the feed twice."""
     tagged = feed.withColumn("rule", eligibility_rule(rules))
     return (tagged.filter(F.col("rule").isNotNull())
             .select(*_rule_projection(tagged), F.col("rule")))

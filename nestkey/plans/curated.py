@@ -112,7 +112,7 @@ def finish_staging(rows: DataFrame, rules: Rules = DEFAULT_RULES,
                    sales_language: Column | None = None) -> DataFrame:
     """Add the constant and lineage columns and fix the 86-column layout.
 
-    Every ``''`` becomes NULL at the end, as the reference's CSV hand-off does.
+    Every ``''`` becomes NULL at the end, as a CSV hand-off to the staging table does.
     """
     null = F.lit(None).cast("string")
     rows = rows.withColumns({
