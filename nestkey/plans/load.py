@@ -24,8 +24,8 @@ from nestkey.operators.rules import DEFAULT_RULES, Rules
 from nestkey.plans.curated import curated_staging_rows
 from nestkey.plans.publish import publish_tables
 from nestkey.plans.targets import (
-    accepted_rows, key_conflicts_from_projections, merge_target, project_target,
-    rejected_documents, target_rows_from_projection, winners)
+    PreparedTarget, accepted_rows, all_conflicts, merge_target, project_target,
+    rejected_documents, winners)
 from nestkey.sources.landing import (
     DEFAULT_PREFIX, classify_landing_objects, parse_documents, quarantine_invalid)
 from nestkey.sources.snapshot import overwrite_table
@@ -52,14 +52,15 @@ def load_staged(staged: DataFrame, targets: dict[str, DataFrame], order: DataFra
     """
     staged = staged.withColumn("file_name", F.col("filename")).persist(
         StorageLevel.MEMORY_AND_DISK)
-    projected = {t: project_target(staged, t, load_date) for t in TARGET_TABLES}
-    conflicts = key_conflicts_from_projections(projected)
+    prepared = {t: PreparedTarget.of(project_target(staged, t, load_date), t).persist()
+                for t in TARGET_TABLES}
+    conflicts = all_conflicts(prepared)
     rejections_path = f"{out_dir}/rejections"
     conflicts.write.mode("overwrite").parquet(rejections_path)
     conflicts = staged.sparkSession.read.parquet(rejections_path)
     rejected = rejected_documents(conflicts)
 
-    rows = {t: target_rows_from_projection(p, t) for t, p in projected.items()}
+    rows = {t: p.rows() for t, p in prepared.items()}
     merged = {
         TARGET_TABLES[t]: merge_target(targets[t], winners(accepted_rows(rows[t], rejected),
                                                            order, t), t, load_date)
@@ -82,6 +83,8 @@ def load_staged(staged: DataFrame, targets: dict[str, DataFrame], order: DataFra
     report_path = f"{out_dir}/report"
     report.write.mode("overwrite").parquet(report_path)
     staged.unpersist()
+    for p in prepared.values():
+        p.unpersist()
     return LoadResult(order.sparkSession.read.parquet(report_path), run_dir,
                       f"{out_dir}/staging", rejections_path)
 

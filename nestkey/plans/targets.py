@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -197,11 +199,51 @@ def staged_for(feed: DataFrame, target: str, rules: Rules = DEFAULT_RULES) -> Da
     return builders[target](feed, rules)
 
 
+@dataclass(frozen=True)
+class PreparedTarget:
+    """One target's incoming side: distinct typed rows per document and unparsable texts.
+
+    Conflict detection, the merge and the load report all read these two frames, so a load
+    computes them once (``persist``) instead of once per consumer.
+    """
+    target: str
+    typed: DataFrame
+    bad: DataFrame
+
+    @classmethod
+    def of(cls, projected: DataFrame, target: str) -> "PreparedTarget":
+        return cls(target, typed_rows(projected, target), bad_values(projected, target))
+
+    def persist(self) -> "PreparedTarget":
+        level = StorageLevel.MEMORY_AND_DISK
+        return PreparedTarget(self.target, self.typed.persist(level), self.bad.persist(level))
+
+    def unpersist(self) -> None:
+        self.typed.unpersist()
+        self.bad.unpersist()
+
+    def rows(self) -> DataFrame:
+        """Distinct typed rows per document, leaving out documents with an unparsable value."""
+        bad_docs = self.bad.select("file_name").distinct()
+        return self.typed.join(bad_docs, "file_name", "left_anti")
+
+    def conflicts(self) -> DataFrame:
+        """Keys held by two different rows of one document, and unparsable texts."""
+        keys = TARGET_KEYS[self.target]
+        dupes = (self.typed.groupBy("file_name", *keys).agg(F.count(F.lit(1)).alias("n"))
+                 .filter(F.col("n") > 1)
+                 .select("file_name", F.lit(self.target).alias("target"),
+                         F.lit("key_conflict").alias("reason"),
+                         key_array(keys).alias("detail")))
+        bad = self.bad.select(
+            "file_name", F.lit(self.target).alias("target"), F.lit("bad_value").alias("reason"),
+            F.array(F.col("column"), F.col("text")).alias("detail"))
+        return dupes.unionByName(bad)
+
+
 def target_rows_from_projection(projected: DataFrame, target: str) -> DataFrame:
     """Distinct typed rows per document, leaving out documents with an unparsable value."""
-    rows = typed_rows(projected, target)
-    bad_docs = bad_values(projected, target).select("file_name").distinct()
-    return rows.join(bad_docs, "file_name", "left_anti")
+    return PreparedTarget.of(projected, target).rows()
 
 
 def target_rows(feed: DataFrame, target: str, load_date=None,
@@ -216,21 +258,15 @@ def target_rows(feed: DataFrame, target: str, load_date=None,
 
 def conflicts_from_projection(projected: DataFrame, target: str) -> DataFrame:
     """Rejection reasons of one target: keys held by two different rows, unparsable texts."""
-    keys = TARGET_KEYS[target]
-    rows = typed_rows(projected, target)
-    dupes = (rows.groupBy("file_name", *keys).agg(F.count(F.lit(1)).alias("n"))
-             .filter(F.col("n") > 1)
-             .select("file_name", F.lit(target).alias("target"),
-                     F.lit("key_conflict").alias("reason"), key_array(keys).alias("detail")))
-    bad = bad_values(projected, target).select(
-        "file_name", F.lit(target).alias("target"), F.lit("bad_value").alias("reason"),
-        F.array(F.col("column"), F.col("text")).alias("detail"))
-    return dupes.unionByName(bad)
+    return PreparedTarget.of(projected, target).conflicts()
+
+
+def all_conflicts(prepared: dict[str, PreparedTarget]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b), [p.conflicts() for p in prepared.values()])
 
 
 def key_conflicts_from_projections(projections: dict[str, DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b),
-                  [conflicts_from_projection(p, t) for t, p in projections.items()])
+    return all_conflicts({t: PreparedTarget.of(p, t) for t, p in projections.items()})
 
 
 def projections(feed: DataFrame, load_date=None, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
