@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import datetime as dt
 
 import pytest
@@ -123,7 +125,7 @@ def test_whole_load_reports_and_reruns_idempotently(spark, work_dir):
         f, {t: targets[name] for t, name in load.TARGET_TABLES.items()}, f"{work_dir}/b", D1)
     rerun = publish.read_published(spark, f"{work_dir}/b/targets", list(load.TARGET_TABLES.values()))
     for name in load.TARGET_TABLES.values():
-        assert sorted(targets[name].collect()) == sorted(rerun[name].collect())
+        assert Counter(targets[name].collect()) == Counter(rerun[name].collect())
     assert again.report.count() == 2
 
 
