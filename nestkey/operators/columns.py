@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -50,3 +51,26 @@ def project_if_present(df: DataFrame, probe: str, add: Mapping[str, object],
 def source_filename(df: DataFrame, column: str = "filename") -> DataFrame:
     """Tag rows read from files with the base name of their file, from the scan metadata."""
     return df.withColumn(column, F.col("_metadata.file_name"))
+
+
+def flatten_structs(df: DataFrame, sep: str = ".") -> DataFrame:
+    """Turn nested structs into columns named by their joined path; arrays stay whole.
+
+    The schema is walked while the plan is built and the result is one ``select``, so it
+    costs nothing at run time and works on child rows as well as on headers.
+    """
+    def leaves(field_type, path):
+        if isinstance(field_type, T.StructType):
+            for f in field_type.fields:
+                yield from leaves(f.dataType, path + [f.name])
+        else:
+            yield path
+
+    columns = []
+    for field in df.schema.fields:
+        for path in leaves(field.dataType, [field.name]):
+            col = F.col(f"`{path[0]}`")
+            for name in path[1:]:
+                col = col.getField(name)
+            columns.append(col.alias(sep.join(path)))
+    return df.select(*columns)
