@@ -8,6 +8,7 @@ what they wrote, read back. Loads take ``load_date`` (default: today).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,9 @@ from nestkey.streaming import incremental as inc
 
 def validate_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every landing object; malformed and envelope-less ones are quarantined."""
-    objects = landing_src.classify_landing_objects(read_landing(spark, data_dir))
+    # Kept once classified, so each body is inspected once for the quarantine and the report.
+    objects = landing_src.classify_landing_objects(read_landing(spark, data_dir)).persist(
+        StorageLevel.MEMORY_AND_DISK)
     landing_src.quarantine_invalid(objects, f"{scratch_dir(spark, 'quarantine')}/objects")
     return objects.select("object_key", "file_name", "status",
                           F.col("materials").cast("bigint"))
