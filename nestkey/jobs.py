@@ -219,7 +219,11 @@ def _upsert(spark: SparkSession, data_dir: str, target: str, load_date) -> DataF
 
 
 def material_target_upsert(spark: SparkSession, data_dir: str, load_date=None) -> DataFrame:
-    return _upsert(spark, data_dir, "material", load_date)
+    """The merged material target, written to a new committed run; the stored target it was
+    merged from stays readable and unchanged."""
+    root = f"{scratch_dir(spark, 'material-upsert')}/targets"
+    publish_tables({"material_target": _upsert(spark, data_dir, "material", load_date)}, root)
+    return read_published(spark, root, ["material_target"])["material_target"]
 
 
 def sales_org_target_upsert(spark: SparkSession, data_dir: str, load_date=None) -> DataFrame:
