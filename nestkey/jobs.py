@@ -157,14 +157,19 @@ def spurious_class_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curated_staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curated staging rows, shown without the 52 header leaves they also carry."""
-    return curated.curated_staging_rows(read_feed(spark, data_dir)).select(
-        *STAGING_SHOWN_COLUMNS)
+    """Curated staging rows, all 86 columns written to a staging table; shown without the 52
+    header leaves they also carry."""
+    table = f"{scratch_dir(spark, 'curated-staging')}/staging"
+    written = overwrite_table(curated.curated_staging_rows(read_feed(spark, data_dir)), table)
+    return written.select(*STAGING_SHOWN_COLUMNS)
 
 
 def parent_linked_staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curated.parent_linked_staging_rows(read_feed(spark, data_dir)).select(
-        *STAGING_SHOWN_COLUMNS)
+    """Parent-linked staging rows, all 86 columns written; shown without the header leaves."""
+    table = f"{scratch_dir(spark, 'parent-linked-staging')}/staging"
+    written = overwrite_table(curated.parent_linked_staging_rows(read_feed(spark, data_dir)),
+                              table)
+    return written.select(*STAGING_SHOWN_COLUMNS)
 
 
 def outer_staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
