@@ -366,7 +366,11 @@ def approx_child_count_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def distinct_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.distinct_feed_records(read_feed(spark, data_dir)).select(
+    """Distinct feed records kept whole (all columns and their copy count) in a table; the
+    scalar columns of what was kept are shown."""
+    table = f"{scratch_dir(spark, 'distinct-records')}/records"
+    kept = overwrite_table(profiling.distinct_feed_records(read_feed(spark, data_dir)), table)
+    return kept.select(
         "file_name", "file_modified", "materialId", "materialNumber", "source", "name",
         F.col("copies").cast("bigint"))
 
