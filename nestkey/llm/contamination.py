@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -41,7 +42,7 @@ class Benchmark:
 
     items: list[tuple[int, list[bytes]]]
     terms: dict[bytes, int] = field(default_factory=dict)
-    latent: np.ndarray | None = None  # a row per term, and a zero row for all other words
+    latent: np.ndarray | None = None  # a row per term
     passages: np.ndarray | None = None
     origin: list[tuple[int, int]] = field(default_factory=list)  # item number, first word
 
@@ -50,42 +51,58 @@ class Benchmark:
             for word in words:
                 self.terms.setdefault(word, len(self.terms))
 
-    def numbers(self, words: list[bytes], multiple: int, spare: int = 0) -> np.ndarray:
-        """Term numbers, filled up to whole passages with the number of no term."""
-        size = -(-len(words) // multiple) * multiple + spare
-        out = np.full(size, len(self.terms), dtype=np.int64)
-        none = len(self.terms)
-        out[:len(words)] = [self.terms.get(w, none) for w in words]
-        return out
+    def keep_rare(self, weights: np.ndarray, least: float, per_item: int = 5) -> np.ndarray:
+        """Forget terms with a weight under ``least``; returns the weights of those left.
+
+        Common terms tell no passages apart. Every item keeps its ``per_item`` rarest terms all
+        the same, so items of common words, or with many copies, can still be found.
+        """
+        kept = {t for t, i in self.terms.items() if weights[i] >= least}
+        for _, words in self.items:
+            kept.update(sorted(set(words), key=lambda w: (-weights[self.terms[w]], w))[:per_item])
+        old = [self.terms[t] for t in self.terms if t in kept]
+        self.terms = {t: i for i, t in enumerate(t for t in self.terms if t in kept)}
+        return np.maximum(weights[old], 1e-3)
+
+    def found_in(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Places of known terms in a text, and their numbers."""
+        numbers = np.array(list(map(self.terms.get, words, repeat(-1))), dtype=np.int64)
+        places = np.flatnonzero(numbers >= 0)
+        return places, numbers[places]
 
     def place(self, latent: np.ndarray) -> None:
-        """Set the latent rows and place every item's own passages among them."""
+        """Set the latent rows of the terms and place every item's own passages among them."""
         self.latent, placed = latent.astype(np.float32), []
         for number, (_, words) in enumerate(self.items):
             starts = list(range(0, max(1, len(words) - PASSAGE // 2), PASSAGE))
             for start in starts:
                 part = words[start:] if start == starts[-1] else words[start:start + PASSAGE]
-                placed.append(self.latent[self.numbers(part, 1)].sum(axis=0))
+                placed.append(self.latent[self.found_in(part)[1]].sum(axis=0))
                 self.origin.append((number, start))
         self.passages = unit(np.array(placed).reshape(-1, latent.shape[1]))
 
 
+def sums_by(places: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values of the sorted ``places`` and the sum of the rows of each."""
+    found, first = np.unique(places, return_index=True)
+    return found, np.add.reduceat(rows, first) if len(first) else rows
+
+
 def unit(rows: np.ndarray) -> np.ndarray:
     size = np.linalg.norm(rows, axis=1, keepdims=True)
     return np.divide(rows, size, out=np.zeros_like(rows), where=size > 0)
 
 
 def inverse_frequencies(docs: DataFrame, benchmark: Benchmark) -> np.ndarray:
-    """Log of documents per document with the term, over all documents; 0 for the row of others."""
+    """Log of documents per document with the term, over all documents."""
     shared = docs.sparkSession.sparkContext.broadcast(benchmark)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = shared.value
-        seen = np.zeros(len(known.terms) + 1, dtype=np.int64)
+        terms = shared.value.terms
+        seen = np.zeros(len(terms) + 1, dtype=np.int64)
         for batch in batches:
             for text in batch["text"]:
-                found = {known.terms.get(w, -1) for w in set(fold(text))}
-                seen[list(found - {-1})] += 1
+                seen[[terms[w] for w in terms.keys() & set(fold(text))]] += 1
                 seen[-1] += 1
         at = np.flatnonzero(seen)
         yield pd.DataFrame({"term": at, "n": seen[at]})
@@ -94,11 +111,11 @@ def inverse_frequencies(docs: DataFrame, benchmark: Benchmark) -> np.ndarray:
     for term, n in (docs.select("text").mapInPandas(count, "term int, n long")
                     .groupBy("term").agg(F.sum("n")).collect()):
         seen[term] = n
-    return np.log((1 + seen[-1]) / (1 + seen)) * (np.arange(len(seen)) < len(benchmark.terms))
+    return np.log((1 + seen[-1]) / (1 + seen[:-1]))
 
 
 def latent_terms(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray,
-                 rank: int = 48) -> np.ndarray:
+                 rank: int = 96) -> np.ndarray:
     """Whitened term coordinates from a randomised SVD of all passages' TF-IDF rows X.
 
     Tasks multiply their passages with a random matrix R and back, and Spark sums the parts of
@@ -106,7 +123,7 @@ def latent_terms(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray,
     the passages are read once and never gathered.
     """
     size = len(weights)
-    rank = min(rank, size - 1)
+    rank = min(rank, size)
     random = np.random.default_rng(7).standard_normal((size, rank))
     shared = docs.sparkSession.sparkContext.broadcast((benchmark, weights[:, None] * random))
 
@@ -115,14 +132,12 @@ def latent_terms(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray,
         rows = rows.astype(np.float32)
         total = np.zeros((size, rank))
         for batch in batches:
-            for part in chunks(batch["text"], lambda w: known.numbers(w, PASSAGE)):
-                terms = np.concatenate([n for _, _, n in part])
-                passages = rows[terms].reshape(-1, PASSAGE, rank).sum(axis=1)
+            for part in chunks(batch["text"], known, PASSAGE):
+                passage, terms = part.units, part.terms
+                at, sums = sums_by(passage, rows[terms])
                 order = np.argsort(terms, kind="stable")
-                order = order[:np.searchsorted(terms[order], size - 1)]
-                if len(order):
-                    found, first = np.unique(terms[order], return_index=True)
-                    total[found] += np.add.reduceat(passages[order // PASSAGE], first)
+                found, back = sums_by(terms[order], sums[np.searchsorted(at, passage[order])])
+                total[found] += back
         at = np.flatnonzero(total.any(axis=1))
         if len(at):
             yield pd.DataFrame({"term": at, "row": list(total[at])})
@@ -141,19 +156,33 @@ def latent_terms(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray,
     return weights[:, None] * left[:, usable] / singular[usable]
 
 
-def chunks(texts: pd.Series, number, words: int = 100_000) -> Iterator[list[tuple]]:
-    """Runs of (position, words, term numbers) of texts with about ``words`` words together."""
-    part, held = [], 0
+@dataclass
+class Part:
+    """Some texts together, in units of a fixed number of words that no two texts share."""
+
+    texts: list[tuple[int, list[bytes]]]  # position in the batch, words
+    begins: np.ndarray  # first unit of each text
+    units: np.ndarray  # unit and term number of every known term
+    terms: np.ndarray
+
+
+def chunks(texts: pd.Series, known: Benchmark, size: int, words: int = 200_000) -> Iterator[Part]:
+    """Parts of about ``words`` words; each text is followed by spare units for its last passage."""
+    held, begins, units, terms, first = [], [], [], [], 0
     for at, text in enumerate(texts):
         folded = fold(text)
-        if folded:
-            part.append((at, folded, number(folded)))
-            held += len(folded)
-        if held > words:
-            yield part
-            part, held = [], 0
-    if part:
-        yield part
+        places, numbers = known.found_in(folded)
+        if len(places):
+            held.append((at, folded))
+            begins.append(first)
+            units.append(first + places // size)
+            terms.append(numbers)
+            first += -(-len(folded) // size) + CELLS
+        if held and (first * size > words or at == len(texts) - 1):
+            yield Part(held, np.array(begins), np.concatenate(units), np.concatenate(terms))
+            held, begins, units, terms, first = [], [], [], [], 0
+    if held:
+        yield Part(held, np.array(begins), np.concatenate(units), np.concatenate(terms))
 
 
 def search(docs: DataFrame, benchmark: Benchmark, cosine: float, verbatim: float,
@@ -173,25 +202,26 @@ def search(docs: DataFrame, benchmark: Benchmark, cosine: float, verbatim: float
         known = shared.value
         for batch in batches:
             ids, rows = batch["doc_id"].array, []
-            for part in chunks(batch["text"],
-                               lambda w: known.numbers(w, CELL, PASSAGE - CELL)):
-                cells = known.latent[np.concatenate([n for _, _, n in part])]
-                cells = cells.reshape(-1, CELL, cells.shape[1]).sum(axis=1)
-                ends = np.cumsum([len(n) // CELL for _, _, n in part])
-                windows = cells.copy()
-                for later in range(1, CELLS):
-                    windows[:-later] += cells[later:]
-                near = unit(windows) @ known.passages.T
+            for part in chunks(batch["text"], known, CELL):
+                filled, sums = sums_by(part.units, known.latent[part.terms])
+                cells = np.zeros((filled[-1] + CELLS, sums.shape[1]), dtype=np.float32)
+                for earlier in range(CELLS):  # a cell counts in the passages that begin up to it
+                    inside = filled >= earlier
+                    cells[filled[inside] - earlier] += sums[inside]
+                some = np.flatnonzero(cells.any(axis=1))
+                near = unit(cells[some]) @ known.passages.T
                 best: dict[tuple[int, int], tuple] = {}
-                for cell, passage in zip(*(x.tolist() for x in np.nonzero(near >= cosine))):
-                    doc = int(np.searchsorted(ends, cell, side="right"))
-                    start = (cell - (int(ends[doc - 1]) if doc else 0)) * CELL
-                    at, words, _ = part[doc]
+                for row, passage in zip(*(x.tolist() for x in np.nonzero(near >= cosine))):
+                    doc = max(0, int(np.searchsorted(part.begins, some[row], side="right")) - 1)
+                    start = int(some[row] - part.begins[doc]) * CELL
+                    at, words = part.texts[doc]
+                    if start >= len(words):
+                        continue  # begins in the spare cells, before the next text
                     common, answered = check(known, words, start, passage)
                     if common >= verbatim or common >= reworded and answered:
                         pair = at, known.origin[passage][0]
                         best[pair] = max(best.get(pair, (0.0,)),
-                                         (common, answered, float(near[cell, passage])))
+                                         (common, answered, float(near[row, passage])))
                 rows += [(ids[at], known.items[number][0], close, common, answered)
                          for (at, number), (common, answered, close) in best.items()]
             out = pd.DataFrame(rows, columns=["doc_id", "item_id", "cosine", "common", "answered"])
@@ -201,9 +231,11 @@ def search(docs: DataFrame, benchmark: Benchmark, cosine: float, verbatim: float
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, cosine: float = 0.6, verbatim: float = 0.8,
-               reworded: float = 0.6, block_items: int = 5000) -> DataFrame:
+               reworded: float = 0.6, common_share: float = 0.02,
+               block_items: int = 5000) -> DataFrame:
     """(doc_id, item_id, cosine, common, answered): documents that contain benchmark items.
 
+    Terms in more than a share ``common_share`` of all documents carry no topic and are left out.
     Passages of documents near a passage of an item in latent semantic space are candidates. The
     item has leaked if the text there has at least a share ``verbatim`` of its words in order, or
     a share ``reworded`` and also its answer, the last fifth of the item. Items are searched for
@@ -219,6 +251,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, cosine: float = 0.6, verbatim:
         known = Benchmark([(r["item_id"], w) for r in rows if (w := fold(r["text"]))])
         if known.items:
             weights = inverse_frequencies(docs, known)
+            weights = known.keep_rare(weights, -np.log(common_share))
             known.place(latent_terms(docs, known, weights))
             found = found.union(search(docs, known, cosine, verbatim, reworded))
     return found
