@@ -56,48 +56,55 @@ class Anchors:
         return least[first].view(np.int64), first, last, within
 
 
-class SuffixAutomaton:
-    """All word sequences of the texts added so far."""
-
-    def __init__(self) -> None:
-        self.next: list[dict] = [{}]
-        self.link, self.length, self.last = [-1], [0], 0
-
-    def add(self, word: object) -> int:
-        """Append a word; how many of the last words, it included, occur together earlier."""
-        new, at = len(self.next), self.last
-        self.next.append({})
-        self.link.append(0)
-        self.length.append(self.length[at] + 1)
-        while at >= 0 and word not in self.next[at]:
-            self.next[at][word] = new
-            at = self.link[at]
+def earlier_matches(words: list) -> list[int]:
+    """For each place, how many of the last words up to it occur together earlier in the list.
+
+    Builds the suffix automaton of the list word by word. The state of a prefix links to its
+    longest suffix that was there before, whose length is the answer.
+    """
+    follow: list[dict] = [{}]
+    link, length, last, out = [-1], [0], 0, []
+    for size, word in enumerate(words, 1):
+        new, at = len(follow), last
+        follow.append({})
+        length.append(size)
+        while at >= 0 and word not in follow[at]:
+            follow[at][word] = new
+            at = link[at]
+        old = 0
         if at >= 0:
-            old = self.next[at][word]
-            if self.length[old] != self.length[at] + 1:
-                copy = len(self.next)
-                self.next.append(dict(self.next[old]))
-                self.link.append(self.link[old])
-                self.length.append(self.length[at] + 1)
-                self.link[old] = copy
-                while at >= 0 and self.next[at].get(word) == old:
-                    self.next[at][word] = copy
-                    at = self.link[at]
-                old = copy
-            self.link[new] = old
-        self.last = new
-        return self.length[self.link[new]]
+            old = follow[at][word]
+            if length[old] != length[at] + 1:
+                copy = len(follow)
+                follow.append(follow[old].copy())
+                length.append(length[at] + 1)
+                link += [copy, link[old]]
+                link[old] = copy
+                while at >= 0 and follow[at].get(word) == old:
+                    follow[at][word] = copy
+                    at = link[at]
+                out.append(length[copy])
+                last = new
+                continue
+        link.append(old)
+        out.append(length[old])
+        last = new
+    return out
 
 
 def seen_earlier(texts: list[list[bytes]], window: int) -> list[list[int]]:
     """For each text, the windows (by their first word) that begin earlier in this or another."""
     if len(texts) == 1 and len(set(texts[0])) > len(texts[0]) - window:
         return [[]]  # too many different words for a window to recur
-    automaton, out = SuffixAutomaton(), []
+    joined: list = []
     for number, words in enumerate(texts):
-        matched = [automaton.add(word) for word in words]
-        out.append([at - window + 1 for at, size in enumerate(matched) if size >= window])
-        automaton.add(number)  # a separator: numbers are no words
+        joined += words
+        joined.append(number)  # a separator: numbers are no words
+    matched, out, first = earlier_matches(joined), [], 0
+    for words in texts:
+        sizes = matched[first:first + len(words)]
+        out.append([at - window + 1 for at, size in enumerate(sizes) if size >= window])
+        first += len(words) + 1
     return out
 
 
@@ -115,8 +122,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = scratch_dir(spark, "passages")
+    version = F.xxhash64("text").bitwiseAND(0xFFFFFF)  # tells rows of one doc_id apart
     texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"),
-                        F.xxhash64("text").alias("version"), F.col("text").cast("binary").alias("text"))
+                        version.alias("version"), F.col("text").cast("binary").alias("text"))
 
     def anchor(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cutter = Anchors(window)
@@ -134,7 +142,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     texts.select("doc", "version", "text").mapInPandas(
         anchor, "doc long, version long, anchor long, first int, last int, within boolean"
     ).write.parquet(f"{folder}/runs")
-    runs = spark.read.parquet(f"{folder}/runs")
+    # Dealt by anchor once, for the counts and for the join with them.
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    runs = spark.read.parquet(f"{folder}/runs").repartition(width, "anchor")
     repeated = (runs.groupBy("anchor").agg(F.count("*").alias("n"), F.max("within").alias("within"))
                 .where("n > 1 or within").select("anchor"))
     wanted = runs.join(repeated, "anchor").groupBy("doc", "version").agg(
@@ -199,8 +209,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
             rows.append((len(words), len(words) - len(left), b" ".join(left).decode()))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "text"])
 
-    version = F.coalesce("version", F.lit(0))
-    return (texts.withColumn("version", version).join(removed, ["doc", "version"], "left")
+    return (texts.join(removed, ["doc", "version"], "left")
             .select("doc_id", rest("text", "spans").alias("rest")).select("doc_id", "rest.*"))
 
 
