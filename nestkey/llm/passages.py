@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from nestkey.llm.words import WordMemo
@@ -28,12 +28,13 @@ class Anchors:
 
         self.window, self.gram = window, min(gram, window)
         self.memo = WordMemo(xxh64_intdigest)
+        self.powers = np.zeros((2, 0), dtype=np.uint64)  # of BASE and of its inverse
 
     def runs(self, words: list[bytes]) -> tuple[np.ndarray, ...]:
-        """Anchor, first window and last window of each run, and whether its anchor recurs in it."""
+        """Anchor, first and last window of each run, whether its anchor recurs, and its hash."""
         count = len(words) - self.window + 1
         if count < 1:
-            return (np.zeros(0, np.int64),) * 4
+            return (np.zeros(0, np.int64),) * 5
         self.memo.trim()
         hashes = np.fromiter(map(self.memo.__getitem__, words), np.uint64, len(words))
         grams = np.zeros(len(words) - self.gram + 1, dtype=np.uint64)
@@ -53,7 +54,14 @@ class Anchors:
             recurring[1:-gap] += grams[:-gap] == grams[gap:]
         recurring = np.cumsum(recurring)
         within = recurring[last + width] > recurring[first]
-        return least[first].view(np.int64), first, last, within
+        # Sums of hashes times falling powers of BASE; a rising power makes them free of place.
+        if len(self.powers) < len(words):
+            self.powers = np.full((2, 2 * len(words)), [[BASE], [pow(BASE, -1, 2**64)]], np.uint64)
+            self.powers[:, 0] = 1
+            self.powers = np.multiply.accumulate(self.powers, axis=1)
+        sums = np.r_[np.uint64(0), np.cumsum(hashes * self.powers[1, :len(words)])]
+        content = (sums[last + self.window] - sums[first]) * self.powers[0, first]
+        return least[first].view(np.int64), first, last, within, content.view(np.int64)
 
 
 def earlier_matches(words: list) -> list[int]:
@@ -116,9 +124,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     one. Windows are judged on the texts as they came. Kept words are joined by single spaces; a
     null text has no words. Equal rows are one document; rows without doc_id come last.
 
-    Only passages whose anchor occurs again are compared. They are dealt by anchor, so each shard
-    gets all occurrences of its passages, and a suffix automaton of a shard's distinct passages
-    finds the longest earlier match at every word. Exact copies of a passage never reach it.
+    Runs of windows are dealt by anchor, so each shard knows all occurrences of its passages. Runs
+    that repeat a whole earlier run go by their hashes. Where runs of one anchor differ, a suffix
+    automaton of the first occurrences finds the longest earlier match at every word.
     """
     spark = docs.sparkSession
     folder = scratch_dir(spark, "passages")
@@ -137,17 +145,21 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
                     "doc": np.repeat(part["doc"].to_numpy(), sizes),
                     "version": np.repeat(part["version"].to_numpy(), sizes),
                     **{name: np.concatenate([r[i] for r in runs])
-                       for i, name in enumerate(("anchor", "first", "last", "within"))}})
+                       for i, name in enumerate(("anchor", "first", "last", "within", "content"))}})
 
-    texts.select("doc", "version", "text").mapInPandas(
-        anchor, "doc long, version long, anchor long, first int, last int, within boolean"
-    ).write.parquet(f"{folder}/runs")
-    # Dealt by anchor once, for the counts and for the join with them.
+    place = F.struct("doc", "version", "first")
+    same, all_of = W.partitionBy("anchor", "content"), W.partitionBy("anchor")
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    runs = spark.read.parquet(f"{folder}/runs").repartition(width, "anchor")
-    repeated = (runs.groupBy("anchor").agg(F.count("*").alias("n"), F.max("within").alias("within"))
-                .where("n > 1 or within").select("anchor"))
-    wanted = runs.join(repeated, "anchor").groupBy("doc", "version").agg(
+    (texts.select("doc", "version", "text").mapInPandas(
+        anchor, "doc long, version long, anchor long, first int, last int, within boolean, content long")
+     .repartition(width, "anchor")  # the one shuffle of all runs; both groupings follow it
+     .withColumn("copy", place != F.min(place).over(same))
+     .withColumn("vary", (F.min("content").over(all_of) != F.max("content").over(all_of))
+                 | F.max("within").over(all_of))
+     .where("copy or vary").select("doc", "version", "anchor", "first", "last", "copy")
+     .write.parquet(f"{folder}/runs"))
+    runs = spark.read.parquet(f"{folder}/runs")
+    wanted = runs.where("not copy").groupBy("doc", "version").agg(
         F.collect_set(F.struct("anchor", "first", "last")).alias("runs"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -156,18 +168,12 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
                 words, rows = text.split(), []
                 for run in wanted_runs:
                     passage = b" ".join(words[run["first"]:run["last"] + window])
-                    rows.append((doc, version, run["anchor"], run["first"], run["last"],
-                                 hashlib.md5(passage).digest(), passage))
-                yield pd.DataFrame(rows, columns=["doc", "version", "anchor", "first", "last",
-                                                  "digest", "passage"])
-
-    texts.join(wanted, ["doc", "version"]).select("doc", "version", "text", "runs").mapInPandas(
-        cut, "doc long, version long, anchor long, first int, last int, digest binary, passage binary"
-    ).write.parquet(f"{folder}/passages")
-    passages = spark.read.parquet(f"{folder}/passages")
-    place = F.struct("doc", "version", "first")
-    distinct = passages.groupBy("anchor", "digest").agg(
-        F.min(place).alias("place"), F.any_value("passage").alias("passage"))
+                    rows.append((run["anchor"], doc, version, run["first"], passage))
+                yield pd.DataFrame(rows, columns=["anchor", "doc", "version", "first", "passage"])
+
+    distinct = texts.join(wanted, ["doc", "version"]).select(
+        "doc", "version", "text", "runs").mapInPandas(
+        cut, "anchor long, doc long, version long, first int, passage binary")
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def removed(group: list[tuple]) -> Iterator[tuple]:
@@ -187,13 +193,11 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
             yield pd.DataFrame(rows, columns=["doc", "version", "begin", "end"])
         yield pd.DataFrame(removed(group) if group else [], columns=["doc", "version", "begin", "end"])
 
-    spans = (distinct.select("anchor", "place.*", "passage").repartition("anchor")
-             .sortWithinPartitions("anchor", "doc", "first", "version")
+    spans = (distinct.repartition(width, "anchor")
+             .sortWithinPartitions("anchor", "doc", "version", "first")
              .mapInPandas(match, "doc long, version long, begin int, end int"))
-    copies = (passages.join(distinct.select("anchor", "digest", "place"), ["anchor", "digest"])
-              .where(place != F.col("place"))
-              .select("doc", "version", F.col("first").alias("begin"),
-                      (F.col("last") + window).alias("end")))
+    copies = runs.where("copy").select("doc", "version", F.col("first").alias("begin"),
+                                       (F.col("last") + window).alias("end"))
     removed = spans.union(copies).groupBy("doc", "version").agg(
         F.collect_set(F.struct("begin", "end")).alias("spans"))
 
