@@ -11,14 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted date shapes: ISO date, compact date, ISO timestamp (its date part is used).
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-COMPACT_DATE = r"^[0-9]{8}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+COMPACT_DATE = r"^[0-9]{8}\z"
 ISO_TIMESTAMP = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
-    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 )
 # Accepted number shapes: whole numbers and decimals with a point, optionally negative.
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -72,10 +72,10 @@ def name_stamp(file_name: str | Column) -> Column:
 
     NULL when the name has no such stamp or it is not a valid ``yyyyMMddHHmmss`` time.
     """
-    stamp = F.regexp_extract(_col(file_name), r"_([^_]*)\.json$", 1)
+    stamp = F.regexp_extract(_col(file_name), r"_([^_]*)\.json\z", 1)
     # The appended zone makes the reading UTC whatever the session time zone is.
     return F.when(
-        stamp.rlike(r"^[0-9]{14}$"),
+        stamp.rlike(r"^[0-9]{14}\z"),
         F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit("yyyyMMddHHmmssX")),
     )
 

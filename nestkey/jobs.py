@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestkey.operators import nested, rules as rule_ops
+from nestkey.operators.ordering import application_order
 from nestkey.operators.ordering import file_processing_order as processing_order_of
 from nestkey.plans import curated, load, outer, profiling, targets as tg
 from nestkey.plans.publish import publish_tables, read_published
@@ -220,7 +221,7 @@ def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _upsert(spark: SparkSession, data_dir: str, target: str, load_date) -> DataFrame:
     feed = read_feed(spark, data_dir)
     stored = read_targets(spark, data_dir)[target]
-    return tg.upsert_target(feed, stored, target, processing_order_of(feed), load_date)
+    return tg.upsert_target(feed, stored, target, application_order(feed), load_date)
 
 
 def material_target_upsert(spark: SparkSession, data_dir: str, load_date=None) -> DataFrame:
@@ -241,7 +242,7 @@ def uom_target_upsert(spark: SparkSession, data_dir: str, load_date=None) -> Dat
 
 def material_target_changes(spark: SparkSession, data_dir: str, load_date=None) -> DataFrame:
     feed = read_feed(spark, data_dir)
-    winning = tg.incoming_material_winners(feed, processing_order_of(feed), load_date)
+    winning = tg.incoming_material_winners(feed, application_order(feed), load_date)
     return tg.material_target_changes(read_table(spark, data_dir, "material_target"), winning)
 
 
@@ -256,7 +257,7 @@ def stale_target_materials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curation_flags_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_feed(spark, data_dir)
-    winning = tg.incoming_material_winners(feed, processing_order_of(feed))
+    winning = tg.incoming_material_winners(feed, application_order(feed))
     return tg.curation_flags_reset(read_table(spark, data_dir, "material_target"), winning)
 
 
@@ -300,26 +301,34 @@ def landing_zone_master_load(spark: SparkSession, data_dir: str, load_date=None)
 
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = read_feed(spark, data_dir).schema
-    return inc.file_stream(spark, data_dir, schema, "material_feed.parquet")
+    return inc.file_stream(spark, f"{data_dir}/material_feed.parquet", schema)
 
 
-def incremental_staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = scratch_dir(spark, "incremental-staging")
+def incremental_staging_rows(spark: SparkSession, data_dir: str,
+                             state_dir: str | None = None) -> DataFrame:
+    """Staging rows appended as the feed's files land; ``state_dir`` resumes an earlier run."""
+    work = state_dir or scratch_dir(spark, "incremental-staging")
     inc.run_to_end(inc.stream_curated_staging(_feed_stream(spark, data_dir), f"{work}/table",
                                               f"{work}/checkpoint"))
     return inc.read_appended(spark, f"{work}/table").select(*STAGING_SHOWN_COLUMNS)
 
 
-def incremental_outer_staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = scratch_dir(spark, "incremental-outer")
+def incremental_outer_staging_rows(spark: SparkSession, data_dir: str,
+                                   state_dir: str | None = None) -> DataFrame:
+    """Staging rows appended as the feed's files land; ``state_dir`` resumes an earlier run."""
+    work = state_dir or scratch_dir(spark, "incremental-outer")
     inc.run_to_end(inc.stream_outer_staging(_feed_stream(spark, data_dir), f"{work}/table",
                                             f"{work}/checkpoint"))
     return inc.read_appended(spark, f"{work}/table").select(*OUTER_SHOWN_COLUMNS)
 
 
-def incremental_master_load(spark: SparkSession, data_dir: str, load_date=None) -> DataFrame:
-    """Feed documents applied as a stream; returns the material target it ends with."""
-    work = scratch_dir(spark, "incremental-load")
+def incremental_master_load(spark: SparkSession, data_dir: str, load_date=None,
+                            state_dir: str | None = None) -> DataFrame:
+    """Feed documents applied as a stream; returns the material target it ends with.
+
+    With ``state_dir`` a later call resumes there and applies only what has landed since.
+    """
+    work = state_dir or scratch_dir(spark, "incremental-load")
     inc.run_to_end(inc.stream_master_load(
         _feed_stream(spark, data_dir), f"{work}/state", f"{work}/checkpoint",
         read_targets(spark, data_dir), load_date))
@@ -327,11 +336,11 @@ def incremental_master_load(spark: SparkSession, data_dir: str, load_date=None)
 
 
 def landing_zone_incremental_load(spark: SparkSession, data_dir: str,
-                                  load_date=None) -> DataFrame:
-    """Landing objects loaded as a stream; returns the per-object report."""
-    work = scratch_dir(spark, "incremental-landing")
+                                  load_date=None, state_dir: str | None = None) -> DataFrame:
+    """Landing objects loaded as a stream, resuming in ``state_dir``; the per-object report."""
+    work = state_dir or scratch_dir(spark, "incremental-landing")
     schema = read_landing(spark, data_dir).schema
-    stream = inc.file_stream(spark, data_dir, schema, "landing_files.parquet")
+    stream = inc.file_stream(spark, f"{data_dir}/landing_files.parquet", schema)
     inc.run_to_end(inc.stream_landing_load(
         stream, f"{work}/state", f"{work}/checkpoint", f"{work}/quarantine",
         read_targets(spark, data_dir), load_date))

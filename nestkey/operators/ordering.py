@@ -14,13 +14,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nestkey.functions.values import name_stamp
+from nestkey.session import scratch_dir
 
 _PID = "__pid"
 
 
 def _range_partitioned(df: DataFrame, key: str, partitions: int | None) -> DataFrame:
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(max(1, n), F.col(key)).withColumn(_PID, F.spark_partition_id())
+    """``df`` in ranges of ``key``, stored once.
+
+    Every computation of a range partitioning samples its own boundaries, so ranks and offsets
+    only belong together if both are read from one stored copy.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = f"{scratch_dir(spark, 'ordering')}/ranges"
+    (df.repartitionByRange(max(1, n), F.col(key)).withColumn(_PID, F.spark_partition_id())
+     .write.parquet(path))
+    return spark.read.parquet(path)
 
 
 def ordered_scan(df: DataFrame, sort_key: str, tie_breaker: str, rank_col: str,
@@ -51,8 +61,9 @@ def ordered_scan(df: DataFrame, sort_key: str, tie_breaker: str, rank_col: str,
     out = out.withColumn(rank_col, (F.col("__local") + F.col("__offset")).cast("bigint"))
     if value_col:
         micros = F.unix_micros(F.col(sort_key))
-        later = (Window.partitionBy(_PID).orderBy(micros)
-                 .rangeBetween(1, Window.unboundedFollowing))
+        # From the latest row down, so the minimum only ever grows by the next rows.
+        later = (Window.partitionBy(_PID).orderBy(micros.desc())
+                 .rangeBetween(Window.unboundedPreceding, -1))
         out = out.withColumn(later_min_col,
                              F.least(F.min(value_col).over(later), F.col("__after")))
     return out.drop(_PID, "__local", "__n", "__offset", "__pmin", "__after")
@@ -83,6 +94,16 @@ def processing_order(docs: DataFrame, doc: str = "file_name",
                          late.alias("late"))
 
 
+def application_order(feed: DataFrame, doc: str = "file_name") -> DataFrame:
+    """Each document with the value that orders it, (sort time, name), as ``load_order``.
+
+    Enough to pick the latest of several documents, without ranking them all.
+    """
+    sort_time = F.coalesce(name_stamp(F.col(doc)), F.col("landed"))
+    return documents(feed).select(
+        doc, F.struct(sort_time.alias("sort_time"), F.col(doc).alias("name")).alias("load_order"))
+
+
 def file_processing_order(feed: DataFrame, partitions: int | None = None) -> DataFrame:
     """Processing order of the documents of a feed."""
     return processing_order(documents(feed), partitions=partitions)

@@ -102,9 +102,9 @@ def measure_token_audit(feed: DataFrame) -> DataFrame:
 
     values = long(headers, HEADER_MEASURES).unionByName(long(units, UNIT_MEASURES))
     v = F.col("value")
-    whole = v.rlike(r"^-?[0-9]+$")
-    decimal = v.rlike(r"^-?[0-9]+\.[0-9]+$")
-    comma = v.rlike(r"^-?[0-9]+,[0-9]+$")
+    whole = v.rlike(r"^-?[0-9]+\z")
+    decimal = v.rlike(r"^-?[0-9]+\.[0-9]+\z")
+    comma = v.rlike(r"^-?[0-9]+,[0-9]+\z")
     return values.groupBy("field").agg(
         F.count_if(whole).alias("whole"), F.count_if(decimal).alias("decimal"),
         F.count_if(comma).alias("comma"), F.count_if(v == "").alias("blank"),
