@@ -252,6 +252,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, cosine: float = 0.6, verbatim:
         if known.items:
             weights = inverse_frequencies(docs, known)
             weights = known.keep_rare(weights, -np.log(common_share))
-            known.place(latent_terms(docs, known, weights))
-            found = found.union(search(docs, known, cosine, verbatim, reworded))
+            latent = latent_terms(docs, known, weights)
+            if latent.shape[1]:  # else no document has any of the terms
+                known.place(latent)
+                found = found.union(search(docs, known, cosine, verbatim, reworded))
     return found

@@ -54,7 +54,7 @@ class CodeLengths:
     tables that are emptied when they outgrow ``limit``.
     """
 
-    def __init__(self, trees: list[ContextTree], limit: int = 500_000):
+    def __init__(self, trees: list[ContextTree], limit: int = 200_000):
         self.trees, self.limit = trees, limit
         self.reach = max(t.order for t in trees) + 1
         self._empty()
@@ -148,11 +148,12 @@ def language_of(docs: DataFrame, trees: dict[str, ContextTree], text: str = "tex
         lengths = CodeLengths(list(shared.value.values())) if langs else None
         for texts in batches:
             rows = []
-            folded = [fold(t or "") for t in texts]
-            for at in range(0, len(folded), 100):
+            for at in range(0, len(texts), 100):
+                part = texts.iloc[at:at + 100]
+                folded = [fold(t or "") for t in part]
                 if lengths:
-                    lengths.insert(set().union(*folded[at:at + 100]))
-                for text, words in zip(texts[at:at + 100], folded[at:at + 100]):
+                    lengths.insert(set().union(*folded))
+                for text, words in zip(part, folded):
                     if not lengths or not any(map(str.isalpha, text or "")):
                         rows.append((UNDETERMINED, 0.0, None))
                         continue

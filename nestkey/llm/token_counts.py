@@ -39,7 +39,7 @@ class TrieCounts:
     costs one token per UTF-8 byte.
     """
 
-    def __init__(self, scores: dict[str, float], limit: int = 600_000):
+    def __init__(self, scores: dict[str, float], limit: int = 300_000):
         self.scores, self.limit = scores, limit
         self.longest = max(map(len, scores), default=1)
         self.unknown = min(scores.values(), default=0.0) - 10.0

@@ -14,7 +14,7 @@ class WordMemo(dict):
     ``limit``; words longer than ``longest`` are computed anew, so memory stays bounded.
     """
 
-    def __init__(self, compute: Callable[[bytes], Any], limit: int = 600_000, longest: int = 64):
+    def __init__(self, compute: Callable[[bytes], Any], limit: int = 300_000, longest: int = 64):
         super().__init__()
         self.compute, self.limit, self.longest = compute, limit, longest
 
