@@ -4,15 +4,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestkey.llm.words import WordMemo
-
 UNDETERMINED = "und"
 
 
@@ -47,52 +45,73 @@ class ContextTree:
 
 
 class CodeLengths:
-    """Bits of texts under several context trees.
+    """Bits that several context trees need for each byte of a text.
 
-    A word is coded with the space after it, in contexts that reach back to the space before it,
-    so its code length is a constant. Lengths are kept per context and byte, and per word, in
-    tables that are emptied when they outgrow ``limit``.
+    A word is coded with the space after it, in contexts that reach back to the space before it.
+    Tables hold the code lengths of every byte in every context that some tree knows, and
+    the escapes of those contexts. A sequence of up to seven bytes is an integer there, its last
+    byte lowest, so whole texts are looked up at once.
     """
 
-    def __init__(self, trees: list[ContextTree], limit: int = 200_000):
-        self.trees, self.limit = trees, limit
-        self.reach = max(t.order for t in trees) + 1
-        self._empty()
-
-    def _empty(self) -> None:
-        self.grams = WordMemo(self._gram)
-        self.gram_bits: list[tuple[float, ...]] = []
-        self.words: dict[bytes, int] = {}
-        self.word_bits = np.zeros((1024, len(self.trees)))
-
-    def _gram(self, gram: bytes) -> int:
-        self.gram_bits.append(tuple(t.code_length(gram) for t in self.trees))
-        return len(self.gram_bits) - 1
-
-    def insert(self, words: set[bytes]) -> None:
-        if max(len(self.words), len(self.gram_bits)) > self.limit:
-            self._empty()
-        new, grams, starts = list(words.difference(self.words)), [], []
-        for word in new:
-            text = b" " + word + b" "
-            starts.append(len(grams))
-            grams += [text[max(0, end - self.reach):end] for end in range(2, len(text) + 1)]
-        if new:
-            rows = list(map(self.grams.__getitem__, grams))
-            used, rows = np.unique(rows, return_inverse=True)
-            bits = np.array([self.gram_bits[i] for i in used.tolist()])[rows]
-            first = len(self.words)
-            while first + len(new) > len(self.word_bits):
-                self.word_bits = np.concatenate([self.word_bits, np.zeros_like(self.word_bits)])
-            self.word_bits[first:first + len(new)] = np.add.reduceat(bits, starts)
-            self.words.update(zip(new, range(first, first + len(new))))
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return self.word_bits[list(map(self.words.__getitem__, words))].sum(axis=0)
+    def __init__(self, trees: dict[str, ContextTree]):
+        self.languages = list(trees)
+        self.reach = max((t.order for t in trees.values()), default=0)
+        self.grams, self.bits = self._table(
+            {g for t in trees.values() for g in t.bits},
+            lambda gram: [t.code_length(gram) for t in trees.values()])
+        self.contexts, self.escapes = self._table(
+            {c for t in trees.values() for c in t.escape},
+            lambda context: [t.escape.get(context, 0.0) for t in trees.values()])
+
+    @staticmethod
+    def _table(keys: set[bytes], values: Callable[[bytes], list[float]]) -> tuple:
+        rows = sorted((int.from_bytes(k, "big"), values(k)) for k in keys)
+        return (pd.Index([k for k, _ in rows], dtype="int64"),
+                np.array([v for _, v in rows], dtype=np.float32))
+
+    def per_byte(self, text: np.ndarray) -> np.ndarray:
+        """One row per byte, one column per language."""
+        keys, within = text.astype(np.int64), np.ones(len(text), dtype=bool)
+        for back in range(1, min(self.reach, len(text) - 1) + 1):
+            before = text[:-back]
+            keys[back:] += (before * within[back:]).astype(np.int64) << (8 * back)
+            within[back:] &= before != ord(" ")
+        rows = self.grams.get_indexer(keys)  # -1 where no tree has seen the sequence
+        out = self.bits[rows]
+        rest = np.flatnonzero(rows < 0)
+        out[rest] = 0
+        for size in range(self.reach + 1, 0, -1):
+            key = keys[rest] & ((1 << 8 * size) - 1)
+            reaches = key >> (8 * size - 8) > 0  # else the word began less than ``size`` bytes ago
+            rows = self.grams.get_indexer(key)
+            known = reaches & (rows >= 0)
+            out[rest[known]] += self.bits[rows[known]]
+            contexts = self.contexts.get_indexer(key >> 8)
+            escaped = reaches & ~known & (contexts >= 0)
+            out[rest[escaped]] += self.escapes[contexts[escaped]]
+            rest = rest[~known]
+        out[rest] += 8
+        return out
+
+    def of(self, texts: list[bytes], chunk: int = 1 << 18) -> np.ndarray:
+        """Bits of whole texts without outer spaces, a row each; long ones are coded in chunks."""
+        stream = np.frombuffer(b"".join(b" " + t + b" " for t in texts), dtype=np.uint8)
+        starts = np.cumsum([0] + [len(t) + 2 for t in texts])[:-1]
+        total = np.zeros((len(texts), len(self.languages)))
+        for at in range(0, len(stream), chunk):
+            low = max(0, at - self.reach)
+            bits = self.per_byte(stream[low:at + chunk])[at - low:]
+            first, last = np.searchsorted(starts, [at, at + len(bits)])
+            bits[starts[first:last] - at] = 0  # the space before a text is given
+            begun = first if first < len(starts) and starts[first] == at else first - 1
+            cuts = np.maximum(starts[begun:last] - at, 0)
+            total[begun:last] += np.add.reduceat(bits, cuts, dtype=np.float64)
+        return total
 
 
 def fold(text: str) -> list[bytes]:
-    return text.lower().encode().split()
+    """Lower-case words; NUL separates too, as it stands for no byte in a context."""
+    return text.lower().replace("\0", " ").encode().split()
 
 
 def learn_languages(docs: DataFrame, order: int = 4,
@@ -140,28 +159,25 @@ def language_of(docs: DataFrame, trees: dict[str, ContextTree], text: str = "tex
     by name); ``score`` is its probability if all were equally likely before. Null texts and
     texts without a letter are 'und' with score 0, as is every text if no language was learnt.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(trees)
+    shared = docs.sparkSession.sparkContext.broadcast(CodeLengths(trees) if trees else None)
 
     @F.pandas_udf("lang string, score double, bits_per_byte double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        langs = list(shared.value)
-        lengths = CodeLengths(list(shared.value.values())) if langs else None
+        lengths = shared.value
         for texts in batches:
             rows = []
             for at in range(0, len(texts), 100):
                 part = texts.iloc[at:at + 100]
-                folded = [fold(t or "") for t in part]
-                if lengths:
-                    lengths.insert(set().union(*folded))
-                for text, words in zip(part, folded):
+                folded = [b" ".join(fold(t or "")) for t in part]
+                coded = lengths.of(folded) if lengths else folded
+                for text, words, bits in zip(part, folded, coded):
                     if not lengths or not any(map(str.isalpha, text or "")):
                         rows.append((UNDETERMINED, 0.0, None))
                         continue
-                    bits = lengths.of(words)
                     best = int(np.argmin(bits))
                     score = 1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()
-                    size = sum(map(len, words)) + len(words)
-                    rows.append((langs[best], float(score), float(bits[best] / size)))
+                    rows.append((lengths.languages[best], float(score),
+                                 float(bits[best] / (len(words) + 1))))
             yield pd.DataFrame(rows, columns=["lang", "score", "bits_per_byte"])
 
     return predict(text)

@@ -115,6 +115,22 @@ def test_token_counts_match_a_full_search():
     assert trie(["a", None, "é"]) == [(1, 1), (0, 0), (1, 3)]
 
 
+def test_code_lengths_of_whole_texts_equal_those_byte_by_byte():
+    counts = {"en": {b"t": 5, b" t": 5, b"th": 4, b" th": 4, b"e": 3, b"he": 3, b" ": 3, b"e ": 3},
+              "de": {b"d": 4, b" d": 4, b"i": 2, b"di": 2, b"e": 2, b"ie": 2, b" ": 2}}
+    trees = {lang: language.ContextTree(c) for lang, c in counts.items()}
+    texts = [b"the die", b"zebra", b"x" * 40, b"", b"th the \xc3\xa9tude die"]
+    expected = np.zeros((len(texts), 2))
+    for row, text in zip(expected, texts):
+        for word in text.split():
+            coded = b" " + word + b" "
+            for end in range(2, len(coded) + 1):
+                row += [t.code_length(coded[:end]) for t in trees.values()]
+    for chunk in (5, 1000):
+        found = language.CodeLengths(trees).of(texts, chunk)
+        assert np.allclose(found[[0, 1, 2, 4]], expected[[0, 1, 2, 4]], atol=1e-3)
+
+
 def test_languages_are_told_apart(spark, docs, none):
     made = [(i, prose(i, 40) if i % 2 else prose(i, 40)[::-1], "ab"[i % 2]) for i in range(200)]
     frame = spark.createDataFrame(made + [(500, None, "a"), (501, "12 !", "b")],
