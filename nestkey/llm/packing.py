@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -21,28 +22,37 @@ class WordIds:
     """Token ids of texts under a lower-casing word BPE that drops white space.
 
     Such a tokenizer never joins two words, so the ids of a text are those of its words in
-    order, and each distinct word is encoded once. Texts in which lower-casing a word first
-    could change the result (combining marks, special tokens) are encoded whole.
+    order, and each distinct word is encoded once. Words of Latin letters are one pre-token each
+    and go straight to the BPE model, spelt in its alphabet of bytes. Texts in which lower-casing
+    a word first could change the result (combining marks, special tokens) are encoded whole.
     """
 
     def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.memo = WordMemo(self._word)
+        self.model = self.tokenizer.model
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {c: spell(chr(c).lower())[0][0] for c in range(0x250)
+                         if chr(c).isalpha() and len(chr(c).lower()) == 1}
+        self.memo = WordMemo(self._word, limit=600_000)
 
     def _encode(self, text: bytes) -> bytes:
         ids = self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _word(self, word: bytes) -> bytes:
-        if word.isalpha():  # ASCII letters only: one pre-token, as it stands
-            tokens = self.tokenizer.model.tokenize(word.decode())
-            return np.array([t.id for t in tokens], dtype="<u4").tobytes()
-        stem = word.rstrip(b".,")
-        if stem.isalpha():
-            return self.memo[stem] + self.memo[word[len(stem):]]
-        return self._encode(word)
+        letters = word.decode()
+        if not word.isalpha():  # beyond ASCII letters
+            stem = letters.rstrip(".,")
+            if 0 < len(stem) < len(letters) and ord(stem[-1]) in self.spelling:
+                stem = stem.encode()
+                return self.memo[stem] + self.memo[word[len(stem):]]
+            if not self.spelling.keys() >= set(map(ord, letters)):
+                return self._encode(word)
+            letters = letters.translate(self.spelling)
+        ids = [t.id for t in self.model.tokenize(letters)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __call__(self, text: str | None) -> bytes:
         """Little-endian unsigned 32-bit ids of the text, one after the other."""
