@@ -536,7 +536,10 @@ mat_typed AS (SELECT DISTINCT materialid, materialnumber, source, materialdescri
     globalcluster, lifecyclephase, packagesize, brandcode, branddescription, hybridvalue,
     approvedformanualexclusion, businessownerapproved, filename, country_code,
     current_date AS created_date, current_date AS updateddate, productname,
-    {_num('qty_text')} AS quantitypershippingunit, businessgroup, lineofbusiness, packagingcode
+    {_num('qty_text')} AS quantitypershippingunit, businessgroup, lineofbusiness, packagingcode,
+    [CASE WHEN {_bad_date('create_text')} THEN create_text END,
+     CASE WHEN {_bad_date('change_text')} THEN change_text END,
+     CASE WHEN {_bad_num('qty_text')} THEN qty_text END] AS bad_texts
     FROM mat_raw),
 mat_bad AS (SELECT DISTINCT file_name, 'material' AS target, 'bad_value' AS reason,
     [col, txt] AS detail FROM (
@@ -571,7 +574,13 @@ uom_typed AS (SELECT DISTINCT file_name, materialnumber, alternateunitofmeasure,
     displayweightunit, dimensions_weightunit, {_num('wn_text')} AS dimensions_weightnet,
     {_num('wg_text')} AS dimensions_weightgross, {_num('dv_text')} AS dimensions_volume,
     dimensions_volumeunit, dimensions_sizedimensions, filename, country_code,
-    current_date AS created_date, current_date AS last_updated_date FROM uom_raw),
+    current_date AS created_date, current_date AS last_updated_date,
+    [CASE WHEN {_bad_num('cf_text')} THEN cf_text END,
+     CASE WHEN {_bad_num('vol_text')} THEN vol_text END,
+     CASE WHEN {_bad_num('gw_text')} THEN gw_text END,
+     CASE WHEN {_bad_num('wn_text')} THEN wn_text END,
+     CASE WHEN {_bad_num('wg_text')} THEN wg_text END,
+     CASE WHEN {_bad_num('dv_text')} THEN dv_text END] AS bad_texts FROM uom_raw),
 uom_bad AS (SELECT DISTINCT file_name, 'uom' AS target, 'bad_value' AS reason,
     [col, txt] AS detail FROM (
       SELECT file_name, 'conversionfactor' AS col, cf_text AS txt FROM uom_raw WHERE {_bad_num('cf_text')}
@@ -593,8 +602,8 @@ uom_conf AS (SELECT file_name, 'uom' AS target, 'key_conflict' AS reason,
 conflicts AS (SELECT * FROM mat_bad UNION ALL SELECT * FROM uom_bad
     UNION ALL SELECT * FROM mat_conf UNION ALL SELECT * FROM sal_conf UNION ALL SELECT * FROM uom_conf),
 rejected AS (SELECT DISTINCT file_name FROM conflicts),
-mat_rows AS (SELECT * FROM mat_typed WHERE filename NOT IN (SELECT file_name FROM mat_bad)),
-uom_rows AS (SELECT * EXCLUDE (file_name) FROM uom_typed
+mat_rows AS (SELECT * EXCLUDE (bad_texts) FROM mat_typed WHERE filename NOT IN (SELECT file_name FROM mat_bad)),
+uom_rows AS (SELECT * EXCLUDE (file_name, bad_texts) FROM uom_typed
              WHERE file_name NOT IN (SELECT file_name FROM uom_bad))
 """
 

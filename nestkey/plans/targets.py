@@ -138,8 +138,11 @@ def bad_values(projected: DataFrame, target: str) -> DataFrame:
 
 
 def typed_rows(projected: DataFrame, target: str) -> DataFrame:
-    """Distinct typed rows per document (unparsable texts as NULL)."""
-    return projected.select("file_name", *column_names(TARGET_COLUMNS[target])).distinct()
+    """Distinct typed rows per document. An unparsable text is NULL in its column and kept in
+    ``__bad_texts``, so rows that differ only there stay different."""
+    texts = [F.when(_bad_value(n, k), F.col(f"__raw_{n}")) for n, k in parsed_columns(target)]
+    return projected.select("file_name", *column_names(TARGET_COLUMNS[target]),
+                            F.array(*texts).cast("array<string>").alias("__bad_texts")).distinct()
 
 
 # ---------------------------------------------------------------- staged rows per target
@@ -225,7 +228,7 @@ class PreparedTarget:
     def rows(self) -> DataFrame:
         """Distinct typed rows per document, leaving out documents with an unparsable value."""
         bad_docs = self.bad.select("file_name").distinct()
-        return self.typed.join(bad_docs, "file_name", "left_anti")
+        return self.typed.drop("__bad_texts").join(bad_docs, "file_name", "left_anti")
 
     def conflicts(self) -> DataFrame:
         """Keys held by two different rows of one document, and unparsable texts."""
@@ -288,6 +291,8 @@ def rejected_documents(conflicts: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- merges
 
+WRITTEN_BY = "__written_by"
+
 
 def winners(rows: DataFrame, order: DataFrame, target: str,
             order_col: str = "load_order") -> DataFrame:
@@ -340,12 +345,13 @@ def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str],
 
 
 def merge_target(target_table: DataFrame, winning: DataFrame, target: str,
-                 load_date=None, applied_order: DataFrame | None = None) -> DataFrame:
+                 load_date=None, keep_order: bool = False) -> DataFrame:
     """Apply winning incoming rows to a stored target with that target's update rules.
 
-    With ``applied_order`` (``file_name`` and ``__order`` of documents applied earlier), a
-    stored row written by a document that sorts after the incoming one is left as it is, so
-    documents may arrive in any order and still end where processing order says.
+    With ``keep_order`` the result carries ``WRITTEN_BY``, the order of the document that wrote
+    each row, and a stored row written by a document that sorts after the incoming one is left
+    as it is. Documents may then arrive in any order and still end where processing order says.
+    Rows that no merge has written yet have no order and give way.
     """
     columns = column_names(TARGET_COLUMNS[target])
     keys = TARGET_KEYS[target]
@@ -359,12 +365,13 @@ def merge_target(target_table: DataFrame, winning: DataFrame, target: str,
     stamp = LOAD_DATE_COLUMNS[target][1]
     incoming = winning.withColumns({"created_date": date, stamp: date})
     newer = None
-    if applied_order is not None:
-        target_table = target_table.join(
-            applied_order.select(F.col("file_name").alias("filename"),
-                                 F.col("__order").alias("__stored_order")),
-            "filename", "left")
-        newer = F.col("__order") >= F.col("__stored_order")
+    if keep_order:
+        incoming = incoming.withColumn(WRITTEN_BY, F.col("__order"))
+        if WRITTEN_BY not in target_table.columns:
+            order_type = incoming.schema[WRITTEN_BY].dataType
+            target_table = target_table.withColumn(WRITTEN_BY, F.lit(None).cast(order_type))
+        columns, update = [*columns, WRITTEN_BY], [*update, WRITTEN_BY]
+        newer = F.col(f"{WRITTEN_BY}__i") >= F.col(f"{WRITTEN_BY}__t")
     return upsert(target_table, incoming, keys, update, insert_only, columns, newer)
 
 

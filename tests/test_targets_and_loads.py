@@ -103,6 +103,13 @@ def test_unparsable_values_are_reported(spark):
     assert tg.target_rows(f, "material", D1).count() == 0
 
 
+def test_rows_that_differ_only_in_unparsable_texts_conflict(spark):
+    records = [general(base_material(), materialRecordCreateDate=d) for d in ("soon", "later")]
+    conflicts = tg.key_conflicts(feed(spark, {FIRST: records})).collect()
+    found = [(c["reason"], c["detail"][-1]) for c in conflicts if c["target"] == "material"]
+    assert sorted(found) == [("bad_value", "later"), ("bad_value", "soon"), ("key_conflict", "IN")]
+
+
 def test_absent_materials_stay_in_target(spark):
     f1 = feed(spark, {FIRST: [base_material("1"), base_material("2")]})
     stored = upsert(spark, f1, "material", empty_targets(spark)["material"], D1)
