@@ -29,29 +29,71 @@ def learn_rotation(vectors: np.ndarray, seed: int, steps: int = 30) -> np.ndarra
     return rotation
 
 
-def table_shape(count: int, threshold: float, recall: float) -> tuple[int, int]:
-    """Bits per table and number of tables.
+def threshold_pairs(sample: np.ndarray, threshold: float, size: int = 2000) -> tuple:
+    """Two arrays of unit vectors whose rows have a cosine of ``threshold``.
 
-    Tables get finer with the number of vectors, so buckets stay small. A bit differs with
-    probability angle / pi, so a pair just at the threshold shares a table's bits with a known
-    probability, and as many tables are used as bring the chance to meet to ``recall``.
+    Half the partners lie towards other vectors of the sample, half in any direction.
     """
-    bits = min(40, max(8, round(math.log2(max(count, 1))) - 3))
-    same = (1 - math.acos(min(1.0, threshold)) / math.pi) ** bits
-    return bits, max(1, math.ceil(math.log(1 - recall) / math.log(1 - same))) if same < 1 else 1
+    made = np.random.default_rng(11)
+    ends = sample[made.integers(0, len(sample), 2 * size)]
+    towards = made.standard_normal(ends.shape)
+    towards[:size] = sample[made.integers(0, len(sample), size)]
+    towards -= (towards * ends).sum(axis=1, keepdims=True) * ends
+    towards /= np.maximum(np.linalg.norm(towards, axis=1, keepdims=True), 1e-12)
+    others = threshold * ends + math.sqrt(max(0.0, 1 - threshold ** 2)) * towards
+    return ends, others / np.linalg.norm(others, axis=1, keepdims=True)
 
 
 class Codes:
-    """Keys of vectors in several Hamming tables, each on its own bits of learnt codes."""
+    """Keys of vectors in several Hamming tables, each on its own bits of learnt codes.
 
-    def __init__(self, sample: np.ndarray, bits: int, tables: int):
+    Codes are taken after the mean is subtracted, which widens the angles between vectors that
+    share a direction. So the chance to meet is measured on the codes of pairs at the threshold.
+    Of all bits per table, with the tables that ``recall`` then needs, the cheapest are taken;
+    no bits at all is one table that compares everything.
+    """
+
+    ROW = 1000  # writing a vector to a table takes about as long as this many comparisons
+
+    def __init__(self, sample: np.ndarray, count: int, threshold: float, recall: float):
         self.mean, dims = sample.mean(axis=0), sample.shape[1]
-        self.bits, self.tables = min(bits, dims), tables
-        each = dims // self.bits
-        self.rotations = [learn_rotation(sample - self.mean, seed)[:, :each * self.bits]
-                          for seed in range(-(-tables // each))]
+        self.rotations: list[np.ndarray] = []
+        self.bits, self.tables = 0, 1
+        pairs, agree = threshold_pairs(sample, threshold), []
+        least = self.ROW + count
+
+        def rotate() -> None:
+            self.rotations.append(learn_rotation(sample - self.mean, len(agree)))
+            a, b = ((side - self.mean) @ self.rotations[-1] > 0 for side in pairs)
+            agree.append(a == b)
+
+        rotate()
+        for bits in range(1, min(40, dims, count.bit_length()) + 1):
+            each, met = dims // bits, np.zeros(len(pairs[0]), dtype=bool)
+            cost = self.ROW + count * self._crowding(sample, bits)
+            most = math.ceil(least / cost) - 1  # tables that are cheaper than the best so far
+            if 1 - (1 - agree[0].mean() ** bits) ** most < recall - 0.05:
+                continue  # far too few
+            for table in range(most):
+                if table // each == len(agree):
+                    rotate()
+                at = table % each * bits
+                met |= agree[table // each][:, at:at + bits].all(axis=1)
+                if met.reshape(2, -1).mean(axis=1).min() >= recall:
+                    self.bits, self.tables, least = bits, table + 1, (table + 1) * cost
+                    break
+        each = dims // self.bits if self.bits else 1
+        self.rotations = [r[:, :each * self.bits] for r in self.rotations[:-(-self.tables // each)]]
+
+    def _crowding(self, sample: np.ndarray, bits: int) -> float:
+        """Share of all vectors that a vector meets in a table."""
+        codes = (sample - self.mean) @ self.rotations[0][:, :bits] > 0
+        sizes = np.unique(codes @ (1 << np.arange(bits, dtype=np.int64)), return_counts=True)[1]
+        return max(0.5 ** bits, float((sizes * (sizes - 1.0)).sum()) / len(sample) ** 2)
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
+        if not self.bits:
+            return np.zeros((len(vectors), 1), dtype=np.int64)
         codes = np.concatenate([(vectors - self.mean) @ r > 0 for r in self.rotations], axis=1)
         codes = codes[:, :self.tables * self.bits].reshape(len(vectors), self.tables, self.bits)
         return codes @ (1 << np.arange(self.bits, dtype=np.int64))
@@ -85,8 +127,8 @@ def similar_vectors(embeddings: DataFrame, threshold: float = 0.9, recall: float
 
     Rotations are learnt on at most about ``sample_size`` vectors; all vectors are indexed.
     Candidates agree on all bits of some table and are then compared by their own components.
-    A pair at the threshold is found with probability ``recall``, closer ones more surely. Equal
-    vectors are compared once, and buckets beyond ``cell_rows`` are cut into pairs of cells.
+    Pairs at the threshold are found with about probability ``recall``, closer ones more surely.
+    Equal vectors are compared once, and buckets beyond ``cell_rows`` are cut into pairs of cells.
     """
     spark = embeddings.sparkSession
     folder = scratch_dir(spark, "embeddings")
@@ -110,7 +152,7 @@ def similar_vectors(embeddings: DataFrame, threshold: float = 0.9, recall: float
         dims = max(map(len, drawn))
         sample = np.array([v for v in drawn if len(v) == dims], dtype=np.float64)
         sample /= np.linalg.norm(sample, axis=1)[:, None]
-        codes = Codes(sample, *table_shape(count, threshold, recall))
+        codes = Codes(sample, count, threshold, recall)
         index_table(distinct, codes, dims).write.parquet(f"{folder}/index")
         index = spark.read.parquet(f"{folder}/index")
         width = max(width, -(-count * codes.tables // 200_000))

@@ -157,6 +157,27 @@ def test_similar_vectors_match_all_pairs(spark):
     assert got.loc[[900, 901, 902, 903], "kept"].all()
 
 
+@pytest.mark.parametrize("shared", [0.0, 0.5, 0.7])
+def test_pairs_at_the_threshold_meet_when_vectors_share_a_direction(shared):
+    made = np.random.default_rng(4)
+
+    def around(centre, rows):
+        rows -= (rows * centre).sum(axis=1, keepdims=True) * centre
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    common = np.eye(64)[:1]
+    own = around(common, made.standard_normal((20_000, 64)))
+    turn = 1 - 0.1 / (1 - shared)  # cosine of the own parts that makes 0.9 in all
+    apart = made.standard_normal((4000, 64))
+    apart = around(own[:4000], apart - apart @ common.T * common)
+    other = turn * own[:4000] + np.sqrt(1 - turn ** 2) * apart
+    vectors, others = (np.sqrt(shared) * common + np.sqrt(1 - shared) * x for x in (own, other))
+    assert np.allclose((vectors[:4000] * others).sum(axis=1), 0.9)
+    codes = embeddings.Codes(vectors, 50_000, 0.9, 0.95)
+    met = (codes.keys(vectors[:4000]) == codes.keys(others)).any(axis=1)
+    assert met.mean() >= 0.93
+
+
 def test_trie_join_matches_all_pairs():
     made = np.random.default_rng(5)
     prints = np.unique(np.concatenate([made.integers(0, 2**63, 40, dtype=np.uint64) ^ (
