@@ -125,7 +125,8 @@ def similar_vectors(embeddings: DataFrame, threshold: float = 0.9, recall: float
     zero vectors, and those with null or non-finite components, have no links. Rows that repeat a
     vec_id count as one vector if they agree. Other columns are ignored.
 
-    Rotations are learnt on at most about ``sample_size`` vectors; all vectors are indexed.
+    Only vectors of equal length are compared. Rotations are learnt for each length on at most about
+    ``sample_size`` vectors; all vectors are indexed.
     Candidates agree on all bits of some table and are then compared by their own components.
     Pairs at the threshold are found with about probability ``recall``, closer ones more surely.
     Equal vectors are compared once, and buckets beyond ``cell_rows`` are cut into pairs of cells.
@@ -145,17 +146,9 @@ def similar_vectors(embeddings: DataFrame, threshold: float = 0.9, recall: float
     count = distinct.count()
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if count:
-        share = int(1e6 * min(1.0, sample_size / count)) + 1
-        drawn = distinct.where(F.pmod(F.xxhash64("first"), F.lit(1_000_000)) < share)
-        drawn = [r[0] for r in drawn.select("embedding").collect()] or \
-            [distinct.select("embedding").first()[0]]
-        dims = max(map(len, drawn))
-        sample = np.array([v for v in drawn if len(v) == dims], dtype=np.float64)
-        sample /= np.linalg.norm(sample, axis=1)[:, None]
-        codes = Codes(sample, count, threshold, recall)
-        index_table(distinct, codes, dims).write.parquet(f"{folder}/index")
+        codes = learn_codes(distinct, threshold, recall, sample_size, cell_rows)
+        index_table(distinct, codes).write.parquet(f"{folder}/index")
         index = spark.read.parquet(f"{folder}/index")
-        width = max(width, -(-count * codes.tables // 200_000))
         found = bucket_pairs(index, threshold, cell_rows, width)
         found.write.parquet(f"{folder}/found")
         found = spark.read.parquet(f"{folder}/found")
@@ -174,22 +167,41 @@ def similar_vectors(embeddings: DataFrame, threshold: float = 0.9, recall: float
         F.coalesce(F.col("component") == F.col("vec_id"), F.lit(True)).alias("kept"))
 
 
-def index_table(distinct: DataFrame, codes: Codes, dims: int) -> DataFrame:
-    """One row per vector and table: bucket, vec, copies, keys in all tables, unit vector."""
+def learn_codes(distinct: DataFrame, threshold: float, recall: float, sample_size: int,
+                cell_rows: int) -> dict[int, Codes]:
+    """Codes for each length that more than ``cell_rows`` vectors have; fewer need none."""
+    learnt = {}
+    lengths = distinct.groupBy(F.size("embedding").alias("dims")).count()
+    for dims, count in lengths.where(F.col("count") > cell_rows).collect():
+        share = int(1e6 * min(1.0, sample_size / count)) + 1
+        drawn = distinct.where((F.size("embedding") == dims)
+                               & (F.pmod(F.xxhash64("first"), F.lit(1_000_000)) < share))
+        sample = np.array([r[0] for r in drawn.select("embedding").collect()], dtype=np.float64)
+        sample /= np.linalg.norm(sample, axis=1)[:, None]
+        learnt[dims] = Codes(sample, count, threshold, recall)
+    return learnt
+
+
+def index_table(distinct: DataFrame, codes: dict[int, Codes]) -> DataFrame:
+    """One row per vector and table: vec, copies, keys in all tables, unit vector, dims, table, key.
+
+    Vectors of a length without codes all have the same key in one table.
+    """
     shared = distinct.sparkSession.sparkContext.broadcast(codes)
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch = batch[batch["embedding"].map(len) == dims]
-            if len(batch):
-                vectors = np.array(batch["embedding"].tolist(), dtype=np.float64)
+            for dims, part in batch.groupby(batch["embedding"].map(len)):
+                vectors = np.array(part["embedding"].tolist(), dtype=np.float64)
                 vectors /= np.linalg.norm(vectors, axis=1)[:, None]
-                yield pd.DataFrame({"vec": batch["first"], "copies": batch["copies"],
-                                    "keys": list(shared.value.keys(vectors)),
-                                    "vector": list(map(bytes, vectors))})
+                own = shared.value.get(dims)
+                keys = own.keys(vectors) if own else np.zeros((len(part), 1), dtype=np.int64)
+                yield pd.DataFrame({"vec": part["first"].array, "copies": part["copies"].array,
+                                    "keys": list(keys), "vector": list(map(bytes, vectors)),
+                                    "dims": dims})
 
     vectors = distinct.select("first", "copies", "embedding").mapInPandas(
-        index, "vec long, copies long, keys array<long>, vector binary")
+        index, "vec long, copies long, keys array<long>, vector binary, dims int")
     return vectors.select("*", F.posexplode("keys").alias("table", "key"))
 
 
@@ -197,14 +209,16 @@ def bucket_pairs(index: DataFrame, threshold: float, cell_rows: int, width: int)
     """(vec, links, linked) per bucket: copies linked, and one linked vector of the same chain."""
     from nestkey.llm.simhash import merge_labels
 
-    sizes = index.groupBy("table", "key").agg(
+    sizes = index.groupBy("dims", "table", "key").agg(
         F.ceil(F.count("*") / cell_rows).cast("int").alias("cells"), F.count("*").alias("size"))
+    rows = sizes.where("size > 1").agg(F.sum(F.col("size") * F.col("cells"))).first()[0] or 0
+    width = max(width, -(-rows // 200_000))
     own = F.pmod(F.xxhash64("vec"), F.col("cells")).cast("int")
-    dealt = (index.join(sizes.where("size > 1"), ["table", "key"]).withColumn("side", own)
+    dealt = (index.join(sizes.where("size > 1"), ["dims", "table", "key"]).withColumn("side", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
              .select("table", "vec", "copies", "keys", "vector", "side",
                      (F.col("side") != F.col("other")).alias("cross"),
-                     F.xxhash64("table", "key", F.least("side", "other"),
+                     F.xxhash64("dims", "table", "key", F.least("side", "other"),
                                 F.greatest("side", "other")).alias("cell")))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

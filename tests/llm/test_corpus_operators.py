@@ -157,6 +157,18 @@ def test_similar_vectors_match_all_pairs(spark):
     assert got.loc[[900, 901, 902, 903], "kept"].all()
 
 
+def test_vectors_of_each_length_are_compared_apart(spark):
+    made = np.random.default_rng(6)
+    pairs = [(v, v + 0.01) for v in made.standard_normal((10, 16))]
+    short = [(v, v + 0.01) for v in made.standard_normal((10, 15))]
+    vectors = [v for pair in pairs + short for v in pair] + [made.standard_normal(17)]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<float>")
+    got = {r["vec_id"]: r for r in embeddings.similar_vectors(frame).collect()}
+    assert [got[i]["component_id"] for i in range(41)] == [i - i % 2 for i in range(41)]
+    assert [got[i]["n_links"] for i in range(41)] == [1] * 40 + [0]
+
+
 @pytest.mark.parametrize("shared", [0.0, 0.5, 0.7])
 def test_pairs_at_the_threshold_meet_when_vectors_share_a_direction(shared):
     made = np.random.default_rng(4)
