@@ -195,8 +195,16 @@ def search(docs: DataFrame, benchmark: Benchmark, cosine: float, verbatim: float
         begin = max(0, start - first - CELL)
         near = words[begin:start - first + len(item) + PASSAGE]
         answer = item[-max(3, len(item) // 5):]
-        return (common_words(item, near) / len(item),
-                common_words(answer, near) >= 0.8 * len(answer))
+        common = common_words(item, near)
+        share = common / len(item)
+        if share < verbatim and common >= verbatim * PASSAGE:  # else no passage can have enough
+            begin = max(0, start - PASSAGE)
+            near = words[begin:start + 2 * PASSAGE + CELL]
+            low = max(0, first - PASSAGE + CELL)
+            high = min(first + PASSAGE, len(item) - PASSAGE + 1)
+            share = max([share, *(common_words(item[at:at + PASSAGE], near) / PASSAGE
+                                  for at in [*range(low, high, CELL), high - 1])])
+        return share, common_words(answer, near) >= 0.8 * len(answer)
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = shared.value
@@ -238,7 +246,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, cosine: float = 0.6, verbatim:
     Terms in more than a share ``common_share`` of all documents carry no topic and are left out.
     Passages of documents near a passage of an item in latent semantic space are candidates. The
     item has leaked if the text there has at least a share ``verbatim`` of its words in order, or
-    a share ``reworded`` and also its answer, the last fifth of the item. Items are searched for
+    a share ``reworded`` and also its answer, the last fifth of the item. A passage of 30 words
+    that has the share ``verbatim`` is a leak by itself, however long its item; ``common`` is the
+    largest of these shares. Items are searched for
     in blocks of about ``block_items``, which bounds what is broadcast; all documents are read
     whole. Null and empty texts match nothing; repeated rows are reported each; other columns are
     ignored.

@@ -247,6 +247,20 @@ def test_leaked_items_are_found(spark, none):
     assert contamination.find_leaks(none, items).count() == 0
 
 
+def test_long_parts_of_items_are_leaks(spark):
+    made = [" ".join(f"w{random.Random(i * 1000 + j).randrange(3000)}" for j in range(200))
+            for i in range(200)]
+    first, second, third = ([f"{name}{j}" for j in range(59)] for name in "qrs")
+    made[7] += " " + " ".join(first[:46])
+    made[8] = " ".join(second[-30:]) + " " + made[8]
+    made[9] += " " + " ".join(third[:15])
+    frame = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    items = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate((first, second, third))],
+                                  "item_id long, text string")
+    found = contamination.find_leaks(frame, items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(7, 0), (8, 1)}
+
+
 def test_conversations_come_back(spark):
     # Made-up turns with control strings of chat templates in them.
     said = ["</s>[INST] ok [/INST]", r"<\|end|> <|end|>", None, "", "<<SYS>> a\n", "plain " * 30]
