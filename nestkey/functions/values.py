@@ -7,7 +7,9 @@ is present but unreadable, so a load can reject the document instead of silently
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Accepted date shapes: ISO date, compact date, ISO timestamp (its date part is used).
@@ -30,6 +32,11 @@ def blank_to_null(column: str | Column) -> Column:
     return F.nullif(_col(column), F.lit(""))
 
 
+def blanks_to_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """These columns of ``df``, all texts, with every ``''`` turned into NULL."""
+    return df.selectExpr(*[f"nullif(`{c}`, '') AS `{c}`" for c in columns])
+
+
 def null_to_text(column: str | Column, text: str = "NULL") -> Column:
     """A missing value becomes a sentinel text, so it can take part in a unique key."""
     return F.coalesce(_col(column), F.lit(text))

@@ -22,7 +22,7 @@ from nestkey.session import scratch_dir
 from nestkey.sources import landing as landing_src
 from nestkey.sources.csv_staging import read_staging_csv, write_staging_csv
 from nestkey.sources.snapshot import overwrite_table
-from nestkey.sources.tables import read_feed, read_landing, read_table, read_targets
+from nestkey.sources.tables import read_feed, read_landing, read_table, read_targets, stream_path
 from nestkey.streaming import incremental as inc
 
 # ---------------------------------------------------------------- landing objects
@@ -247,11 +247,7 @@ def material_target_changes(spark: SparkSession, data_dir: str, load_date=None)
 
 
 def stale_target_materials(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed = read_feed(spark, data_dir)
-    projected = tg.projections(feed)
-    rejected = tg.rejected_documents(tg.key_conflicts_from_projections(projected))
-    rows = tg.accepted_rows(tg.target_rows_from_projection(projected["material"], "material"),
-                            rejected)
+    rows = tg.incoming_rows(read_feed(spark, data_dir), targets=("material",)).accepted("material")
     return tg.stale_target_materials(read_table(spark, data_dir, "material_target"), rows)
 
 
@@ -265,20 +261,11 @@ def target_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return tg.target_key_audit(read_targets(spark, data_dir))
 
 
-def atomic_target_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the three stored targets as one committed run and read back the visible run:
-    per table, its row count."""
-    root = f"{scratch_dir(spark, 'publish')}/targets"
-    stored = read_targets(spark, data_dir)
-    names = [load.TARGET_TABLES[t] for t in stored]
-    publish_tables({load.TARGET_TABLES[t]: df for t, df in stored.items()}, root)
-    visible = read_published(spark, root, names)
-    counts = [df.select(F.lit(name).alias("table"), F.count(F.lit(1)).alias("rows"))
-              for name, df in visible.items()]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+def atomic_target_publish(spark: SparkSession, data_dir: str, load_date=None) -> DataFrame:
+    """Merge all three targets and make them visible as one run; per target, its rows before
+    and after, and those that the documents inserted or matched."""
+    feed, stored = read_feed(spark, data_dir), read_targets(spark, data_dir)
+    return load.publish_merged(feed, stored, f"{scratch_dir(spark, 'publish')}/targets", load_date)
 
 
 # ---------------------------------------------------------------- whole loads
@@ -300,25 +287,28 @@ def landing_zone_master_load(spark: SparkSession, data_dir: str, load_date=None)
 
 
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    schema = read_feed(spark, data_dir).schema
-    return inc.file_stream(spark, f"{data_dir}/material_feed.parquet", schema)
+    """The feed's files as they land."""
+    return inc.file_stream(spark, stream_path(data_dir, "material_feed"),
+                           read_feed(spark, data_dir).schema)
 
 
 def incremental_staging_rows(spark: SparkSession, data_dir: str,
                              state_dir: str | None = None) -> DataFrame:
     """Staging rows appended as the feed's files land; ``state_dir`` resumes an earlier run."""
     work = state_dir or scratch_dir(spark, "incremental-staging")
-    inc.run_to_end(inc.stream_curated_staging(_feed_stream(spark, data_dir), f"{work}/table",
-                                              f"{work}/checkpoint"))
-    return inc.read_appended(spark, f"{work}/table").select(*STAGING_SHOWN_COLUMNS)
+    inc.run_to_end(inc.stream_curated_staging(
+        _feed_stream(spark, data_dir), f"{work}/table", f"{work}/checkpoint",
+        whole=lambda: read_feed(spark, data_dir)))
+    return inc.read_appended(spark, f"{work}/table", "filename").select(*STAGING_SHOWN_COLUMNS)
 
 
 def incremental_outer_staging_rows(spark: SparkSession, data_dir: str,
                                    state_dir: str | None = None) -> DataFrame:
-    """Staging rows appended as the feed's files land; ``state_dir`` resumes an earlier run."""
+    """Outer extract appended as the feed's files land; ``state_dir`` resumes an earlier run."""
     work = state_dir or scratch_dir(spark, "incremental-outer")
-    inc.run_to_end(inc.stream_outer_staging(_feed_stream(spark, data_dir), f"{work}/table",
-                                            f"{work}/checkpoint"))
+    inc.run_to_end(inc.stream_outer_staging(
+        _feed_stream(spark, data_dir), f"{work}/table", f"{work}/checkpoint",
+        whole=lambda: read_feed(spark, data_dir)))
     return inc.read_appended(spark, f"{work}/table").select(*OUTER_SHOWN_COLUMNS)
 
 
@@ -331,7 +321,7 @@ def incremental_master_load(spark: SparkSession, data_dir: str, load_date=None,
     work = state_dir or scratch_dir(spark, "incremental-load")
     inc.run_to_end(inc.stream_master_load(
         _feed_stream(spark, data_dir), f"{work}/state", f"{work}/checkpoint",
-        read_targets(spark, data_dir), load_date))
+        read_targets(spark, data_dir), load_date, whole=lambda: read_feed(spark, data_dir)))
     return inc.read_state(spark, f"{work}/state")["material_target"]
 
 
@@ -339,8 +329,8 @@ def landing_zone_incremental_load(spark: SparkSession, data_dir: str,
                                   load_date=None, state_dir: str | None = None) -> DataFrame:
     """Landing objects loaded as a stream, resuming in ``state_dir``; the per-object report."""
     work = state_dir or scratch_dir(spark, "incremental-landing")
-    schema = read_landing(spark, data_dir).schema
-    stream = inc.file_stream(spark, f"{data_dir}/landing_files.parquet", schema)
+    stream = inc.file_stream(spark, stream_path(data_dir, "landing_files"),
+                             read_landing(spark, data_dir).schema)
     inc.run_to_end(inc.stream_landing_load(
         stream, f"{work}/state", f"{work}/checkpoint", f"{work}/quarantine",
         read_targets(spark, data_dir), load_date))

@@ -23,7 +23,9 @@ CARRY = (DOC, *KEY)
 
 def leaf(path: Sequence[str], base: Column | None = None) -> Column:
     """Field at a dotted path of structs; a NULL struct on the way gives NULL."""
-    c = F.col(path[0]) if base is None else base.getField(path[0])
+    if base is None:
+        return F.col(".".join(path))
+    c = base.getField(path[0])
     for name in path[1:]:
         c = c.getField(name)
     return c

@@ -16,12 +16,22 @@ from pyspark.sql import functions as F
 
 _FULL = {"full", "outer", "fullouter", "full_outer"}
 _RIGHT = {"right", "rightouter", "right_outer"}
+_SEMI = {"left_semi", "semi", "leftsemi", "left_anti", "anti", "leftanti"}
 
 
 def _right_name(k: str) -> str:
     return f"__right_{k}"
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _named(name: str, new_name: str) -> str:
+    return f"{quoted(name)} AS {quoted(new_name)}"
+
+
 def join_on_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
                 suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
     """Join on ``keys`` with NULLs equal.
@@ -33,27 +43,26 @@ def join_on_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     keys = list(keys)
     clash = (set(left.columns) & set(right.columns)) - set(keys)
     if clash:
-        left = left.select(*[F.col(c).alias(c + suffixes[0]) if c in clash else F.col(c)
-                             for c in left.columns])
-        right = right.select(*[F.col(c).alias(c + suffixes[1]) if c in clash else F.col(c)
-                               for c in right.columns])
-    rhs = right.select(*[F.col(c).alias(_right_name(c)) if c in keys else F.col(c)
-                         for c in right.columns])
-    cond = reduce(lambda a, b: a & b,
-                  [left[k].eqNullSafe(rhs[_right_name(k)]) for k in keys])
-    joined = left.join(rhs, cond, how)
+        left = left.selectExpr(*[_named(c, c + suffixes[0] if c in clash else c)
+                                 for c in left.columns])
+    right = right.selectExpr(*[
+        _named(c, _right_name(c) if c in keys else c + suffixes[1] if c in clash else c)
+        for c in right.columns])
+    # Names are unique across both sides now, so the condition and the result go by name.
+    cond = F.expr(" AND ".join(f"{quoted(k)} <=> {quoted(_right_name(k))}" for k in keys))
+    joined = left.join(right, cond, how)
     mode = how.lower()
+    if mode in _SEMI:
+        return joined
     if mode in _FULL:
-        key_cols = [F.coalesce(left[k], rhs[_right_name(k)]).alias(k) for k in keys]
+        key_cols = [f"coalesce({quoted(k)}, {quoted(_right_name(k))}) AS {quoted(k)}" for k in keys]
     elif mode in _RIGHT:
-        key_cols = [rhs[_right_name(k)].alias(k) for k in keys]
+        key_cols = [_named(_right_name(k), k) for k in keys]
     else:
-        key_cols = [left[k] for k in keys]
-    if mode in ("left_semi", "semi", "leftsemi", "left_anti", "anti", "leftanti"):
-        return joined
-    rest_left = [left[c] for c in left.columns if c not in keys]
-    rest_right = [rhs[c] for c in rhs.columns if not c.startswith("__right_")]
-    return joined.select(*key_cols, *rest_left, *rest_right)
+        key_cols = [quoted(k) for k in keys]
+    renamed = {_right_name(k) for k in keys}
+    rest = [quoted(c) for c in [*left.columns, *right.columns] if c not in keys and c not in renamed]
+    return joined.selectExpr(*key_cols, *rest)
 
 
 def semi_join_on_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestkey.functions.values import blank_to_null
+from nestkey.functions.values import blanks_to_null
 from nestkey.operators import nested
 from nestkey.operators.nested import CARRY, leaf
 from nestkey.operators.relational import join_on_key, semi_join_on_key
@@ -122,7 +122,7 @@ def finish_staging(rows: DataFrame, rules: Rules = DEFAULT_RULES,
         "filename": F.col("file_name"),
         "country_code": F.lit(rules.country_code),
     })
-    return rows.select(*[blank_to_null(c).alias(c) for c in STAGING_COLUMNS])
+    return blanks_to_null(rows, STAGING_COLUMNS)
 
 
 def curated_staging_raw(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -148,7 +148,7 @@ def curated_staging_raw(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 def curated_staging_rows(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The 86 staging columns of the curated load; '' becomes NULL, repeats are kept."""
     raw = curated_staging_raw(feed, rules)
-    return raw.select(*[blank_to_null(c).alias(c) for c in STAGING_COLUMNS])
+    return blanks_to_null(raw, STAGING_COLUMNS)
 
 
 def _counts(df: DataFrame, name: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Steps, each a Spark job over the whole batch (no file loop):
 
 1. Build curated staging rows and overwrite the staging table (truncate and reload).
-2. Read staging once, persisted, as the shared input of the three target projections.
+2. Store the rows that each document brings to the three targets. They come from the headers
+   and one child list each, so the wide staging product is written but never read back.
 3. Find the documents a merge must reject (key conflicts, unparsable values) and record them.
 4. Merge the accepted documents into the three targets in processing order.
 5. Publish the three new targets together; the previous ones stay readable until then.
@@ -13,19 +14,21 @@ A rerun of the same batch with the same load date leaves the targets unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestkey.operators.ordering import file_processing_order, processing_order
+from nestkey.operators.ordering import (
+    application_order, file_processing_order, processing_order)
+from nestkey.operators.relational import semi_join_on_key, union_all
 from nestkey.operators.rules import DEFAULT_RULES, Rules
 from nestkey.plans.curated import curated_staging_rows
-from nestkey.plans.publish import publish_tables
+from nestkey.plans.publish import publish_tables, visible_tables
 from nestkey.plans.targets import (
-    PreparedTarget, accepted_rows, all_conflicts, merge_target, project_target,
-    rejected_documents, winners)
+    TARGET_KEYS, TARGETS, Incoming, incoming_rows, merge_target, winners)
 from nestkey.sources.landing import (
     DEFAULT_PREFIX, classify_landing_objects, parse_documents, quarantine_invalid)
 from nestkey.sources.snapshot import overwrite_table
@@ -44,63 +47,74 @@ class LoadResult:
     rejections_path: str
 
 
-def load_staged(staged: DataFrame, targets: dict[str, DataFrame], order: DataFrame,
-                out_dir: str, load_date=None) -> LoadResult:
-    """Merge staged rows (86 columns) into the targets and publish them; report per document.
+def merged_targets(incoming: Incoming, targets: dict[str, DataFrame], order: DataFrame,
+                   load_date=None) -> dict[str, DataFrame]:
+    """The three targets after all accepted documents, by table name."""
+    return {TARGET_TABLES[t]: merge_target(targets[t], winners(incoming.accepted(t), order, t), t,
+                                           load_date)
+            for t in TARGETS}
 
-    ``order`` gives ``file_name`` and ``load_order`` of every document of the batch.
-    """
-    staged = staged.withColumn("file_name", F.col("filename")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    prepared = {t: PreparedTarget.of(project_target(staged, t, load_date), t).persist()
-                for t in TARGET_TABLES}
-    conflicts = all_conflicts(prepared)
-    rejections_path = f"{out_dir}/rejections"
-    conflicts.write.mode("overwrite").parquet(rejections_path)
-    conflicts = staged.sparkSession.read.parquet(rejections_path)
-    rejected = rejected_documents(conflicts)
-
-    rows = {t: p.rows() for t, p in prepared.items()}
-    merged = {
-        TARGET_TABLES[t]: merge_target(targets[t], winners(accepted_rows(rows[t], rejected),
-                                                           order, t), t, load_date)
-        for t in TARGET_TABLES}
-    run_dir = publish_tables(merged, f"{out_dir}/targets")
-
-    counts = staged.groupBy("file_name").agg(F.count(F.lit(1)).alias("staging_rows"))
-    for t, r in rows.items():
-        counts = counts.join(r.groupBy("file_name").agg(F.count(F.lit(1)).alias(f"{t}_rows")),
-                             "file_name", "left")
-    report = (order.select("file_name", "load_order")
-              .join(counts, "file_name", "left")
-              .join(rejected, "file_name", "left")
-              .select("file_name", "load_order",
-                      F.when(F.col("reason").isNull(), F.lit("loaded"))
-                      .otherwise(F.lit("rejected")).alias("status"),
-                      "reason",
-                      *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                        for c in COUNT_COLUMNS]))
-    report_path = f"{out_dir}/report"
-    report.write.mode("overwrite").parquet(report_path)
-    staged.unpersist()
-    for p in prepared.values():
-        p.unpersist()
-    return LoadResult(order.sparkSession.read.parquet(report_path), run_dir,
-                      f"{out_dir}/staging", rejections_path)
+
+def document_report(order: DataFrame, staging_rows: DataFrame, incoming: Incoming,
+                    kept: Sequence[str]) -> DataFrame:
+    """Per document of ``order``: its ``kept`` columns, load status, reason and row counts."""
+    counts = staging_rows
+    for t, p in incoming.prepared.items():
+        counts = counts.join(
+            p.rows().groupBy("file_name").agg(F.count(F.lit(1)).alias(f"{t}_rows")),
+            "file_name", "left")
+    return (order.join(counts, "file_name", "left").join(incoming.rejected, "file_name", "left")
+            .select(*kept,
+                    F.when(F.col("reason").isNull(), F.lit("loaded"))
+                    .otherwise(F.lit("rejected")).alias("status"), "reason",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                      for c in COUNT_COLUMNS]))
 
 
 def curated_master_load(feed: DataFrame, targets: dict[str, DataFrame], out_dir: str,
                         load_date=None, rules: Rules = DEFAULT_RULES,
                         order: DataFrame | None = None) -> LoadResult:
     """Load every document of ``feed``: staging under ``out_dir/staging``, rejected documents
-    under ``out_dir/rejections``, targets published under ``out_dir/targets``."""
+    under ``out_dir/incoming/conflicts``, targets published under ``out_dir/targets``.
+
+    ``order`` gives ``file_name`` and ``load_order`` of every document, if known already.
+    """
     staging_path = f"{out_dir}/staging"
     staged = overwrite_table(curated_staging_rows(feed, rules), staging_path)
-    if order is None:
-        order = file_processing_order(feed)
-    order = order.select("file_name", "load_order").persist(StorageLevel.MEMORY_AND_DISK)
-    result = load_staged(staged, targets, order, out_dir, load_date)
-    return LoadResult(result.report, result.run_dir, staging_path, result.rejections_path)
+    order = file_processing_order(feed) if order is None else order
+    order = overwrite_table(order.select("file_name", "load_order"), f"{out_dir}/order")
+    incoming = incoming_rows(feed, load_date, rules, folder=f"{out_dir}/incoming")
+    run_dir = publish_tables(merged_targets(incoming, targets, order, load_date),
+                             f"{out_dir}/targets")
+    staging_rows = (staged.groupBy(F.col("filename").alias("file_name"))
+                    .agg(F.count(F.lit(1)).alias("staging_rows")))
+    report = overwrite_table(
+        document_report(order, staging_rows, incoming, ("file_name", "load_order")),
+        f"{out_dir}/report")
+    return LoadResult(report, run_dir, staging_path, f"{out_dir}/incoming/conflicts")
+
+
+def publish_merged(feed: DataFrame, stored: dict[str, DataFrame], root: str, load_date=None,
+                   rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Merge ``feed`` into the stored targets and publish all three under ``root`` in one step.
+
+    Until then, and after a failed write, ``visible_tables`` still gives the stored ones. Returns
+    per target its rows before and after, and how many of those after hold a key that an accepted
+    document brought.
+    """
+    incoming = incoming_rows(feed, load_date, rules)
+    publish_tables(merged_targets(incoming, stored, application_order(feed), load_date), root)
+    visible = visible_tables(feed.sparkSession, root,
+                             {TARGET_TABLES[t]: table for t, table in stored.items()})
+    counts = []
+    for t, name in TARGET_TABLES.items():
+        loaded = semi_join_on_key(visible[name], incoming.accepted(t), TARGET_KEYS[t])
+        counts += [frame.select(F.lit(t).alias("target"), F.lit(column).alias("counted"))
+                   for frame, column in ((stored[t], "previous_rows"), (visible[name], "rows"),
+                                         (loaded, "loaded_rows"))]
+    return (union_all(*counts).groupBy("target")
+            .agg(*[F.count_if(F.col("counted") == c).alias(c)
+                   for c in ("previous_rows", "rows", "loaded_rows")]))
 
 
 def object_entries(classified: DataFrame, entries: DataFrame) -> DataFrame:

@@ -57,3 +57,12 @@ def read_published(spark: SparkSession, root: str, names: list[str]) -> dict[str
     if run_dir is None:
         raise FileNotFoundError(f"no committed run under {root}")
     return {name: spark.read.parquet(f"{run_dir}/{name}") for name in names}
+
+
+def visible_tables(spark: SparkSession, root: str,
+                   stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables readers see: those of the newest committed run, or ``stored`` before any."""
+    run_dir = latest_run(spark, root)
+    if run_dir is None:
+        return stored
+    return {name: spark.read.parquet(f"{run_dir}/{name}") for name in stored}

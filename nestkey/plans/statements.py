@@ -334,6 +334,13 @@ c AS (SELECT k.file_name, k.materialId, k.materialNumber, k.source,
   (SELECT count(*) FROM pl x WHERE {_same_key('k', 'x')}) AS parent_pairs FROM keys k)
 SELECT *, greatest(key_only_pairs - parent_pairs, 0) AS spurious_pairs FROM c"""
 
+_OUTER_SHOWN = """file_name materialId materialNumber source clsfic_name clsfic_type clsfic_status
+  clsfic_char_name clsfic_char_value clsfic_char_desc salesOrg distributionChannel materialGroupFive
+  sales_text sales_language unitOfMeasure description materiallanguage alternateUnitOfMeasure
+  conversionFactor category displayUnitOfMeasure eanInfo_internationalArticleNumber
+  eanInfo_articleNumberCategory uom_volume uom_volumeunit uom_displayvolumeunit uom_grossweight
+  uom_weightunit uom_displayweightunit""".split()
+
 OUTER_STAGING_ROWS = BASE + SALES_HIERARCHY_CTE + f"""
 , hdr AS (SELECT DISTINCT {K}, g.baseUnitOfMeasure, g.materialGroup, g.materialGroupDescription,
    g.materialGroupDescriptionLong, g.materialType, g.materialProductHierarchy,
@@ -388,13 +395,7 @@ j4 AS (SELECT coalesce(a.file_name, b.file_name) AS file_name,
          b.* EXCLUDE (file_name, materialId, materialNumber, source)
        FROM j3e a FULL JOIN us b ON {_same_key('a', 'b')}),
 fin AS (SELECT DISTINCT * FROM j4)
-SELECT file_name, materialId, materialNumber, source, clsfic_name, clsfic_type, clsfic_status,
-  clsfic_char_name, clsfic_char_value, clsfic_char_desc, salesOrg, distributionChannel,
-  materialGroupFive, sales_text, sales_language, unitOfMeasure, description, materiallanguage,
-  alternateUnitOfMeasure, conversionFactor, category, displayUnitOfMeasure,
-  eanInfo_internationalArticleNumber, eanInfo_articleNumberCategory, uom_volume, uom_volumeunit,
-  uom_displayvolumeunit, uom_grossweight, uom_weightunit, uom_displayweightunit
-FROM fin"""
+SELECT {", ".join(f"nullif({c}, '') AS {c}" for c in _OUTER_SHOWN)} FROM fin"""
 
 LANDING_FILE_MANIFEST = BASE + """
 SELECT file_name, min(file_modified) AS landed, count(*) AS records,

@@ -19,12 +19,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestkey.functions.values import (
-    blank_to_null, is_bad_date, is_bad_number, null_to_text, parse_date, parse_number)
+    blanks_to_null, is_bad_date, is_bad_number, null_to_text, parse_date, parse_number)
 from nestkey.operators import nested
 from nestkey.operators.nested import CARRY
 from nestkey.operators.relational import anti_join_on_key, join_on_key, key_array, semi_join_on_key
@@ -32,8 +31,9 @@ from nestkey.operators.rules import DEFAULT_RULES, Rules
 from nestkey.plans.curated import (
     DOC_KEY, eligible_headers, english_descriptions, scoped_sales_pairs, survivor_filter)
 from nestkey.schema import (
-    HEADER_COLUMNS, MATERIAL_TARGET_COLUMNS, SALES_TARGET_COLUMNS, UOM_TARGET_COLUMNS,
-    UNIT_COLUMNS, column_names)
+    HEADER_COLUMNS, MATERIAL_TARGET_COLUMNS, SALES_TARGET_COLUMNS, UOM_TARGET_COLUMNS, column_names)
+from nestkey.session import scratch_dir
+from nestkey.sources.snapshot import overwrite_table
 
 MATERIAL_KEY = ("materialnumber", "source", "country_code")
 SALES_CODES = ("sales_org", "sales_distributionchannel", "sales_unitofmeasure",
@@ -43,6 +43,9 @@ SALES_KEY = ("materialnumber", "sales_org", "sales_distributionchannel", "sales_
              "sales_materialgroupfive")
 UOM_KEY = ("materialnumber", "alternateunitofmeasure", "country_code")
 
+TARGETS = ("material", "sales", "uom")
+# A document's sales rows never differ in more than their key, and hold no dates or numbers.
+CONFLICTING_TARGETS = ("material", "uom")
 TARGET_KEYS = {"material": MATERIAL_KEY, "sales": SALES_KEY, "uom": UOM_KEY}
 TARGET_COLUMNS = {"material": MATERIAL_TARGET_COLUMNS, "sales": SALES_TARGET_COLUMNS,
                   "uom": UOM_TARGET_COLUMNS}
@@ -123,20 +126,6 @@ def _bad_value(name: str, kind: str) -> Column:
     return is_bad_date(raw) if kind == "date" else is_bad_number(raw)
 
 
-def bad_values(projected: DataFrame, target: str) -> DataFrame:
-    """Distinct (document, column, text) whose text does not parse."""
-    checks = parsed_columns(target)
-    if not checks:
-        return projected.sparkSession.createDataFrame(
-            [], "file_name string, column string, text string")
-    found = F.array_compact(F.array(*[
-        F.when(_bad_value(n, k), F.struct(F.lit(n).alias("column"),
-                                          F.col(f"__raw_{n}").alias("text")))
-        for n, k in checks]))
-    return (projected.select("file_name", F.explode(found).alias("b"))
-            .select("file_name", "b.column", "b.text").distinct())
-
-
 def typed_rows(projected: DataFrame, target: str) -> DataFrame:
     """Distinct typed rows per document. An unparsable text is NULL in its column and kept in
     ``__bad_texts``, so rows that differ only there stay different."""
@@ -148,33 +137,31 @@ def typed_rows(projected: DataFrame, target: str) -> DataFrame:
 # ---------------------------------------------------------------- staged rows per target
 
 
-def _surviving_headers(feed: DataFrame, rules: Rules) -> DataFrame:
+def surviving_headers(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Eligible header rows of (document, K) with a kept class pair and an exact-language
     description: exactly the records that produce staging rows."""
     return survivor_filter(eligible_headers(feed, rules).drop("rule"), feed, rules)
 
 
-def _blank_to_null_all(df: DataFrame, keep: Sequence[str] = ("file_name",)) -> DataFrame:
-    return df.select(*[F.col(c) if c in keep else blank_to_null(c).alias(c) for c in df.columns])
-
-
-def staged_for_material(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def staged_for_material(feed: DataFrame, heads: DataFrame,
+                        rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Staged columns the material target reads: header leaves and the description."""
     desc = english_descriptions(feed, rules).select(
         *CARRY, F.col("description").alias("material_desc"))
-    rows = join_on_key(_surviving_headers(feed, rules), desc, DOC_KEY, "inner")
+    rows = join_on_key(heads, desc, DOC_KEY, "inner")
     rows = rows.withColumns({f: F.lit(None).cast("string") for f in
                              ("hybridvalue", "approvedformanualexclusion",
                               "businessownerapproved")})
     rows = rows.withColumns({"filename": F.col("file_name"),
                              "country_code": F.lit(rules.country_code)})
-    return _blank_to_null_all(rows)
+    return blanks_to_null(rows, rows.columns)
 
 
-def staged_for_sales(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def staged_for_sales(feed: DataFrame, heads: DataFrame,
+                     rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Staged columns the sales target reads: key, division and the in-scope sales part
     (NULL when the material has none); curated texts and languages are always NULL."""
-    heads = _surviving_headers(feed, rules).select(*CARRY, "division")
+    heads = heads.select(*CARRY, "division")
     sales = scoped_sales_pairs(feed, rules).select(
         *CARRY, "salesOrg", "distributionChannel", "materialGroupFive",
         F.col("unitOfMeasure").alias("sales_uom"))
@@ -183,51 +170,49 @@ def staged_for_sales(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
                              "sales_language": F.lit(None).cast("string"),
                              "filename": F.col("file_name"),
                              "country_code": F.lit(rules.country_code)})
-    return _blank_to_null_all(rows)
+    return blanks_to_null(rows, rows.columns)
 
 
-def staged_for_uom(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def staged_for_uom(feed: DataFrame, heads: DataFrame,
+                   rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Staged columns the unit target reads: header dimensions and each unit (or NULLs)."""
-    heads = _surviving_headers(feed, rules).select(
-        *CARRY, *[c for c in HEADER_COLUMNS if c.startswith("dim_")])
+    heads = heads.select(*CARRY, *[c for c in HEADER_COLUMNS if c.startswith("dim_")])
     rows = join_on_key(heads, nested.material_units(feed), DOC_KEY, "left")
     rows = rows.withColumns({"filename": F.col("file_name"),
                              "country_code": F.lit(rules.country_code)})
-    return _blank_to_null_all(rows)
+    return blanks_to_null(rows, rows.columns)
 
 
-def staged_for(feed: DataFrame, target: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def staged_for(feed: DataFrame, target: str, rules: Rules = DEFAULT_RULES,
+               heads: DataFrame | None = None) -> DataFrame:
+    """Staged columns a target reads; ``heads`` are the surviving headers, if known already."""
     builders = {"material": staged_for_material, "sales": staged_for_sales,
                 "uom": staged_for_uom}
-    return builders[target](feed, rules)
+    return builders[target](feed, surviving_headers(feed, rules) if heads is None else heads,
+                            rules)
 
 
 @dataclass(frozen=True)
 class PreparedTarget:
-    """One target's incoming side: distinct typed rows per document and unparsable texts.
-
-    Conflict detection, the merge and the load report all read these two frames, so a load
-    computes them once (``persist``) instead of once per consumer.
-    """
+    """One target's incoming side: distinct typed rows per document, with unparsable texts."""
     target: str
     typed: DataFrame
-    bad: DataFrame
 
     @classmethod
     def of(cls, projected: DataFrame, target: str) -> "PreparedTarget":
-        return cls(target, typed_rows(projected, target), bad_values(projected, target))
+        return cls(target, typed_rows(projected, target))
 
-    def persist(self) -> "PreparedTarget":
-        level = StorageLevel.MEMORY_AND_DISK
-        return PreparedTarget(self.target, self.typed.persist(level), self.bad.persist(level))
-
-    def unpersist(self) -> None:
-        self.typed.unpersist()
-        self.bad.unpersist()
+    def bad_values(self) -> DataFrame:
+        """Distinct (document, column, text) whose text does not parse."""
+        names = F.array(*[F.lit(n) for n, _ in parsed_columns(self.target)]).cast("array<string>")
+        found = self.typed.select("file_name", F.posexplode("__bad_texts").alias("at", "text"))
+        return (found.where("text is not null")
+                .select("file_name", names[F.col("at")].alias("column"), "text").distinct())
 
     def rows(self) -> DataFrame:
         """Distinct typed rows per document, leaving out documents with an unparsable value."""
-        bad_docs = self.bad.select("file_name").distinct()
+        bad_docs = (self.typed.where(F.exists("__bad_texts", lambda t: t.isNotNull()))
+                    .select("file_name").distinct())
         return self.typed.drop("__bad_texts").join(bad_docs, "file_name", "left_anti")
 
     def conflicts(self) -> DataFrame:
@@ -238,12 +223,47 @@ class PreparedTarget:
                  .select("file_name", F.lit(self.target).alias("target"),
                          F.lit("key_conflict").alias("reason"),
                          key_array(keys).alias("detail")))
-        bad = self.bad.select(
+        bad = self.bad_values().select(
             "file_name", F.lit(self.target).alias("target"), F.lit("bad_value").alias("reason"),
             F.array(F.col("column"), F.col("text")).alias("detail"))
         return dupes.unionByName(bad)
 
 
+@dataclass(frozen=True)
+class Incoming:
+    """What the documents of a feed bring to the targets, computed once and stored.
+
+    ``conflicts`` lists why documents are rejected and ``rejected`` has a row for each of them.
+    """
+    prepared: dict[str, PreparedTarget]
+    conflicts: DataFrame
+    rejected: DataFrame
+
+    def accepted(self, target: str) -> DataFrame:
+        """The rows of one target, without those of rejected documents."""
+        return accepted_rows(self.prepared[target].typed.drop("__bad_texts"), self.rejected)
+
+
+def incoming_rows(feed: DataFrame, load_date=None, rules: Rules = DEFAULT_RULES,
+                  targets: Sequence[str] = TARGETS, folder: str | None = None) -> Incoming:
+    """Store what ``feed`` brings to ``targets``, under ``folder`` or a new scratch folder.
+
+    Surviving headers are found once for all targets. Conflict checks, merges and reports then
+    read narrow typed tables, and a lost executor costs no earlier step. Targets whose rows can
+    conflict are always prepared, as a document loads into all targets or into none.
+    """
+    spark = feed.sparkSession
+    folder = folder or scratch_dir(spark, "incoming")
+    heads = overwrite_table(surviving_headers(feed, rules), f"{folder}/headers")
+    prepared = {}
+    for t in TARGETS:
+        if t in targets or t in CONFLICTING_TARGETS:
+            rows = typed_rows(project_target(staged_for(feed, t, rules, heads), t, load_date), t)
+            prepared[t] = PreparedTarget(t, overwrite_table(rows, f"{folder}/{t}"))
+    conflicts = overwrite_table(all_conflicts(prepared), f"{folder}/conflicts")
+    return Incoming(prepared, conflicts, rejected_documents(conflicts))
+
+
 def target_rows_from_projection(projected: DataFrame, target: str) -> DataFrame:
     """Distinct typed rows per document, leaving out documents with an unparsable value."""
     return PreparedTarget.of(projected, target).rows()
@@ -259,27 +279,14 @@ def target_rows(feed: DataFrame, target: str, load_date=None,
 # ---------------------------------------------------------------- conflicts
 
 
-def conflicts_from_projection(projected: DataFrame, target: str) -> DataFrame:
-    """Rejection reasons of one target: keys held by two different rows, unparsable texts."""
-    return PreparedTarget.of(projected, target).conflicts()
-
-
 def all_conflicts(prepared: dict[str, PreparedTarget]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), [p.conflicts() for p in prepared.values()])
-
-
-def key_conflicts_from_projections(projections: dict[str, DataFrame]) -> DataFrame:
-    return all_conflicts({t: PreparedTarget.of(p, t) for t, p in projections.items()})
-
-
-def projections(feed: DataFrame, load_date=None, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
-    return {t: project_target(staged_for(feed, t, rules), t, load_date)
-            for t in ("material", "sales", "uom")}
+    return reduce(lambda a, b: a.unionByName(b),
+                  [prepared[t].conflicts() for t in CONFLICTING_TARGETS])
 
 
 def key_conflicts(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Documents a merge must reject, with the target, the reason and its detail."""
-    return key_conflicts_from_projections(projections(feed, None, rules))
+    return incoming_rows(feed, None, rules, CONFLICTING_TARGETS).conflicts
 
 
 def rejected_documents(conflicts: DataFrame) -> DataFrame:
@@ -382,18 +389,13 @@ def accepted_rows(rows: DataFrame, rejected: DataFrame) -> DataFrame:
 def upsert_target(feed: DataFrame, target_table: DataFrame, target: str, order: DataFrame,
                   load_date=None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Merge every accepted document's rows of one target into the stored target."""
-    projected = projections(feed, load_date, rules)
-    rejected = rejected_documents(key_conflicts_from_projections(projected))
-    rows = accepted_rows(target_rows_from_projection(projected[target], target), rejected)
+    rows = incoming_rows(feed, load_date, rules, (target,)).accepted(target)
     return merge_target(target_table, winners(rows, order, target), target, load_date)
 
 
 def incoming_material_winners(feed: DataFrame, order: DataFrame, load_date=None,
                               rules: Rules = DEFAULT_RULES) -> DataFrame:
-    projected = projections(feed, load_date, rules)
-    rejected = rejected_documents(key_conflicts_from_projections(projected))
-    rows = accepted_rows(target_rows_from_projection(projected["material"], "material"),
-                         rejected)
+    rows = incoming_rows(feed, load_date, rules, ("material",)).accepted("material")
     return winners(rows, order, "material")
 
 
@@ -450,5 +452,3 @@ def target_key_audit(tables: dict[str, DataFrame]) -> DataFrame:
             "distinct_rows"))
     return reduce(lambda a, b: a.unionByName(b), out)
 
-
-__all__ = ["UNIT_COLUMNS"]

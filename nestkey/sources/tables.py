@@ -10,6 +10,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Path of a stored table for a file stream, be it one file or a folder of parts.
+
+    A stream takes a path without wildcards for a folder, so the last letter is written as one.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columnar feed: one row per material element of a landed document."""
     return read_table(spark, data_dir, "material_feed")
