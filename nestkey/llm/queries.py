@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nestkey.llm import (contamination, embeddings, language, lines, packing, passages, simhash,
-                         token_counts, url_filter)
+from nestkey.llm import (clustering, contamination, credentials, embeddings, language, lines, packing,
+                         passages, simhash, token_counts, url_filter)
 from nestkey.sources.tables import read_table
 
 
@@ -53,3 +53,11 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination.find_leaks(read_table(spark, data_dir, "documents"),
                                     read_table(spark, data_dir, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def document_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
+    return credentials.credential_digests(read_table(spark, data_dir, "documents"))
