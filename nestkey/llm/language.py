@@ -114,22 +114,30 @@ def fold(text: str) -> list[bytes]:
     return text.lower().replace("\0", " ").encode().split()
 
 
-def learn_languages(docs: DataFrame, order: int = 4,
-                    docs_per_language: int = 300) -> dict[str, ContextTree]:
-    """A context tree for each value of ``lang``, from at most about ``docs_per_language`` texts.
+def labelled_sample(docs: DataFrame, docs_per_language: int) -> DataFrame:
+    """(lang, text): at most about ``docs_per_language`` texts for each value of ``lang``.
 
-    Rows without text or lang teach nothing. The sample is drawn by a hash of the text, so it is
-    the same in every run. Contexts are counted where the rows lie and summed by a shuffle; the
-    bounded sample bounds what reaches the driver.
+    Rows without text or lang are left out. The sample is drawn by a hash of the text, so it is
+    the same in every run. The driver holds one number per language, as it will hold one tree.
     """
     labelled = docs.where("text is not null and lang is not null").select("lang", "text")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        return {}
+        return labelled.limit(0)
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items()
                            for x in (lang, min(1.0, docs_per_language / n))])
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6
-                           < F.element_at(share, F.col("lang")))
+    return labelled.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) / 1e6
+                          < F.element_at(share, F.col("lang")))
+
+
+def learn_languages(docs: DataFrame, order: int = 4,
+                    docs_per_language: int = 300) -> dict[str, ContextTree]:
+    """A context tree for each value of ``lang``, from a sample of labelled texts.
+
+    Contexts are counted where the rows lie and summed by a shuffle; the bounded sample bounds
+    what reaches the driver.
+    """
+    drawn = labelled_sample(docs, docs_per_language)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words: dict[str, Counter[bytes]] = defaultdict(Counter)
@@ -180,7 +188,8 @@ def language_of(docs: DataFrame, trees: dict[str, ContextTree], text: str = "tex
                                  float(bits[best] / (len(words) + 1))))
             yield pd.DataFrame(rows, columns=["lang", "score", "bits_per_byte"])
 
-    return predict(text)
+    # Else a filter on the result would be evaluated apart, and each text coded twice.
+    return predict.asNondeterministic()(text)
 
 
 def predict_languages(docs: DataFrame, held_out_folds: int = 5) -> DataFrame:
@@ -198,14 +207,34 @@ def predict_languages(docs: DataFrame, held_out_folds: int = 5) -> DataFrame:
                         F.col("found.score").alias("score"))
 
 
-def keep_known_languages(docs: DataFrame, most_bits: float = 8.0) -> DataFrame:
+def usual_code_lengths(docs: DataFrame, trees: dict[str, ContextTree],
+                       docs_per_language: int = 300) -> dict[str, float]:
+    """Bits per byte that 99 of 100 texts of each language stay below, from labelled texts."""
+    drawn = labelled_sample(docs, docs_per_language)
+    found = drawn.select("lang", language_of(drawn, trees).alias("found"))
+    usual = (found.where(F.col("lang") == F.col("found.lang")).groupBy("lang")
+             .agg(F.percentile("found.bits_per_byte", F.lit(0.99)).alias("bits")))
+    return {r["lang"]: r["bits"] for r in usual.collect()}
+
+
+def keep_known_languages(docs: DataFrame, tolerance: float = 1.4,
+                         short_text: float = 30.0) -> DataFrame:
     """Documents in a learnt language, with ``lang`` set to what was found.
 
-    Rejected are texts without letters and those that no language codes in fewer than
-    ``most_bits`` per byte, which is what their bytes cost without any model.
+    A fifth of the labelled texts is kept out of training and shows how many bits a byte each
+    language takes. Rejected are texts without letters and those that need more than ``tolerance``
+    times that, as texts of other languages do. Code lengths of short texts scatter, so
+    ``short_text`` / sqrt(bytes) is allowed on top. A language without texts to measure may take as
+    much as the others, or eight bits, the cost of a byte without any model.
     """
-    trees = learn_languages(docs)
+    kept_out = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
+    trees = learn_languages(docs.where(~kept_out))
+    usual = usual_code_lengths(docs.where(kept_out), trees)
+    most = max(usual.values(), default=8 / tolerance)
+    limits = F.create_map(*[F.lit(x) for lang in [*trees, UNDETERMINED]
+                            for x in (lang, tolerance * usual.get(lang, most))])
     found = docs.withColumn("__found", language_of(docs, trees))
+    limit = limits[F.col("__found.lang")] + short_text / F.sqrt(F.octet_length("text") + 1)
     return (found.where((F.col("__found.lang") != UNDETERMINED)
-                        & (F.col("__found.bits_per_byte") < most_bits))
+                        & (F.col("__found.bits_per_byte") < limit))
             .withColumn("lang", F.col("__found.lang")).select(*docs.columns))

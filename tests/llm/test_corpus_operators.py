@@ -12,6 +12,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from nestkey.llm import (chat, contamination, embeddings, language, lines, packing, passages,
                          simhash, token_counts, url_filter)
@@ -141,6 +142,17 @@ def test_languages_are_told_apart(spark, docs, none):
     assert language.predict_languages(none).count() == 0
 
 
+def test_unlearnt_languages_go_and_clean_documents_stay(spark, data_root):
+    stored = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("text is not null")
+    for unlearnt in ("en", "fr"):
+        learnt = stored.where(f"lang <> '{unlearnt}'")
+        others = stored.where(f"lang = '{unlearnt}' and n_chars > 500").withColumn(
+            "lang", F.lit(None).cast("string"))
+        kept = language.keep_known_languages(learnt.union(others)).select("doc_id")
+        assert kept.join(others, "doc_id").count() <= 0.05 * others.count()
+        assert kept.join(learnt, "doc_id").count() >= 0.99 * learnt.count()
+
+
 def test_similar_vectors_match_all_pairs(spark):
     made = np.random.default_rng(3)
     base = made.standard_normal((60, 32))
