@@ -55,14 +55,15 @@ class Benchmark:
         """Forget terms with a weight under ``least``; returns the weights of those left.
 
         Common terms tell no passages apart. Every item keeps its ``per_item`` rarest terms all
-        the same, so items of common words, or with many copies, can still be found.
+        the same, with the weight ``least``, so items of common words, or with many copies, are
+        found among rarer ones.
         """
         kept = {t for t, i in self.terms.items() if weights[i] >= least}
         for _, words in self.items:
             kept.update(sorted(set(words), key=lambda w: (-weights[self.terms[w]], w))[:per_item])
         old = [self.terms[t] for t in self.terms if t in kept]
         self.terms = {t: i for i, t in enumerate(t for t in self.terms if t in kept)}
-        return np.maximum(weights[old], 1e-3)
+        return np.maximum(weights[old], least)
 
     def found_in(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Places of known terms in a text, and their numbers."""
@@ -120,7 +121,8 @@ def latent_terms(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray,
 
     Tasks multiply their passages with a random matrix R and back, and Spark sums the parts of
     X'XR by term; the leading singular vectors follow from that sum (Nystrom's method), so
-    the passages are read once and never gathered.
+    the passages are read once and never gathered. Coordinates are scaled by the singular values, but
+    none more than the median: an item that very many documents hold would vanish beside the rest.
     """
     size = len(weights)
     rank = min(rank, size)
@@ -153,7 +155,10 @@ def latent_terms(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray,
     root = product @ (vectors[:, sound] / np.sqrt(values[sound]))
     left, singular, _ = np.linalg.svd(root, full_matrices=False)
     usable = singular > singular.max(initial=0) * 1e-6
-    return weights[:, None] * left[:, usable] / singular[usable]
+    if not usable.any():
+        return np.zeros((size, 0))
+    scale = np.minimum(singular[usable], np.median(singular[usable]))
+    return weights[:, None] * left[:, usable] / scale
 
 
 @dataclass
@@ -238,7 +243,7 @@ def search(docs: DataFrame, benchmark: Benchmark, cosine: float, verbatim: float
     return docs.select("doc_id", "text").mapInPandas(find, FOUND)
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, cosine: float = 0.6, verbatim: float = 0.8,
+def find_leaks(docs: DataFrame, items: DataFrame, cosine: float = 0.5, verbatim: float = 0.8,
                reworded: float = 0.6, common_share: float = 0.02,
                block_items: int = 5000) -> DataFrame:
     """(doc_id, item_id, cosine, common, answered): documents that contain benchmark items.

@@ -285,3 +285,19 @@ def test_conversations_come_back(spark):
         own = [(r or "", x or "") for c, _, r, x in made if c == row["conv_id"]]
         assert [tuple(t) for t in row["turns"]] == own
         assert row["loss"] == [x for r, x in own if r == "assistant"]
+
+
+def test_short_and_very_frequent_benchmark_items_are_found(spark):
+    made = random.Random(8)
+    words = ["".join(made.choices("abcdefghijklmnopqrstuvwxyz", k=4)) for _ in range(3000)]
+    items = [(i, " ".join(made.sample(words, 8 if i < 3 else 40))) for i in range(60)]
+    texts, held = [], set()
+    for doc in range(900):
+        text = made.choices(words, k=80)
+        for item in ({0} if doc % 3 else set()) | ({1, 2} if doc % 50 == 0 else set()):
+            text[doc % 70:doc % 70] = items[item][1].split()
+            held.add((doc, item))
+        texts.append((doc, " ".join(text)))
+    found = contamination.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == held
