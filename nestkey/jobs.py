@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from nestkey.operators import nested, rules as rule_ops
 from nestkey.operators.ordering import application_order
 from nestkey.operators.ordering import file_processing_order as processing_order_of
-from nestkey.plans import curated, load, outer, profiling, targets as tg
+from nestkey.plans import curated, history, load, outer, profiling, targets as tg
 from nestkey.plans.publish import publish_tables, read_published
 from nestkey.schema import OUTER_SHOWN_COLUMNS, STAGING_COLUMNS, STAGING_SHOWN_COLUMNS
 from nestkey.session import scratch_dir
@@ -268,6 +268,33 @@ def atomic_target_publish(spark: SparkSession, data_dir: str, load_date=None) ->
     return load.publish_merged(feed, stored, f"{scratch_dir(spark, 'publish')}/targets", load_date)
 
 
+# ---------------------------------------------------------------- history
+
+
+def material_target_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that the documents gave each material, written to a table and read back."""
+    table = f"{scratch_dir(spark, 'material-history')}/versions"
+    return overwrite_table(history.material_history(read_feed(spark, data_dir)), table)
+
+
+def document_lineage_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.document_lineage(read_feed(spark, data_dir), read_targets(spark, data_dir))
+
+
+def material_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.material_load_outcomes(read_feed(spark, data_dir),
+                                          read_table(spark, data_dir, "material_target"))
+
+
+def rejected_document_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.rejected_document_samples(read_feed(spark, data_dir))
+
+
+def material_successors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.material_successors(read_feed(spark, data_dir),
+                                       read_table(spark, data_dir, "material_target"))
+
+
 # ---------------------------------------------------------------- whole loads
 
 

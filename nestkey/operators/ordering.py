@@ -112,3 +112,52 @@ def file_processing_order(feed: DataFrame, partitions: int | None = None) -> Dat
 def rank_column(order: Sequence[str]) -> Column:
     """Sort key columns as one comparable struct, for ``max_by`` style winner selection."""
     return F.struct(*[F.col(c) for c in order])
+
+
+def in_sequence(df: DataFrame, keys: Sequence[str], order: str, carry: Column,
+                partitions: int | None = None) -> DataFrame:
+    """Rows of each key in ``order``: their ``place`` from 1, how many there are (``total``), and
+    ``carry`` of the rows ``before`` and ``after`` them, NULL at either end.
+
+    ``order`` is unique within a key; NULL keys are equal. Rows are dealt to partitions by ranges of
+    key and order, so a key that very many rows share is split over several tasks. Only keys at the
+    edge of a partition can go on in another one, so what partitions tell each other is at most
+    two rows each.
+    """
+    spark = df.sparkSession
+    df = df.withColumns({"__key": F.struct(*keys), "__carry": carry})
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = f"{scratch_dir(spark, 'sequence')}/ranges"
+    (df.repartitionByRange(max(1, n), "__key", order).withColumn(_PID, F.spark_partition_id())
+     .write.parquet(path))
+    parts = spark.read.parquet(path)
+
+    edges = parts.groupBy(_PID).agg(F.min("__key").alias("__low"), F.max("__key").alias("__high"))
+    at_edge = (F.col("__key") == F.col("__low")) | (F.col("__key") == F.col("__high"))
+    across = Window.partitionBy("__key").orderBy(_PID)
+    everywhere = Window.partitionBy("__key")
+    shared = (parts.join(F.broadcast(edges), _PID).where(at_edge)  # a row per partition
+              .groupBy(_PID, "__key")
+              .agg(F.count(F.lit(1)).alias("__n"), F.min_by("__carry", order).alias("__first"),
+                   F.max_by("__carry", order).alias("__last"))
+              .select(_PID, F.col("__key").alias("__shared"),
+                      F.sum("__n").over(everywhere).alias("__all"),
+                      F.sum("__n").over(across.rowsBetween(Window.unboundedPreceding, -1))
+                      .alias("__earlier"),
+                      F.lag("__last").over(across).alias("__previous"),
+                      F.lead("__first").over(across).alias("__next"))
+              .withColumnRenamed(_PID, "__part"))
+    within = Window.partitionBy(_PID, "__key").orderBy(order)
+    local = parts.withColumns({
+        "__local": F.row_number().over(within), "before": F.lag("__carry").over(within),
+        "after": F.lead("__carry").over(within),
+        "__size": F.count(F.lit(1)).over(Window.partitionBy(_PID, "__key"))})
+    joined = local.join(F.broadcast(shared),  # two rows per partition at most
+                        (F.col(_PID) == F.col("__part")) & (F.col("__key") == F.col("__shared")), "left")
+    last = F.col("__local") == F.col("__size")
+    return joined.select(
+        *[c for c in df.columns if not c.startswith("__")],
+        (F.col("__local") + F.coalesce("__earlier", F.lit(0))).alias("place"),
+        F.coalesce("__all", "__size").alias("total"),
+        F.when(F.col("__local") == 1, F.col("__previous")).otherwise(F.col("before")).alias("before"),
+        F.when(last, F.col("__next")).otherwise(F.col("after")).alias("after"))

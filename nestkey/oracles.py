@@ -56,5 +56,9 @@ ORACLE_SQL: dict[str, str] = {
     "curation_flags_reset": st.CURATION_FLAGS_RESET,
     "target_key_audit": st.TARGET_KEY_AUDIT,
     "latest_material_records": st.LATEST_MATERIAL_RECORDS,
+    "material_target_history": st.MATERIAL_TARGET_HISTORY,
+    "document_lineage_history": st.DOCUMENT_LINEAGE_HISTORY,
+    "material_load_outcomes": st.MATERIAL_LOAD_OUTCOMES,
+    "material_successors": st.MATERIAL_SUCCESSORS,
     "curated_master_load": st.CURATED_MASTER_LOAD,
 }

@@ -29,6 +29,23 @@ from nestkey.schema import (
 DOC_KEY = list(CARRY)
 
 
+def keeps_class(c: Column, rules: Rules) -> Column:
+    """Whether the curated load keeps a class, given as its struct."""
+    return (F.coalesce(c["name"].isin(list(rules.class_names)), F.lit(False))
+            & ~c["type"].eqNullSafe("") & ~c["status"].eqNullSafe(""))
+
+
+def keeps_characteristic(c: Column, rules: Rules) -> Column:
+    """Whether the curated load keeps a characteristic, given as its struct."""
+    return (F.coalesce(c["name"].isin(list(rules.characteristic_names)), F.lit(False))
+            & ~c["description"].eqNullSafe(""))
+
+
+def keeps_language(d: Column, rules: Rules) -> Column:
+    """Whether a description, given as its struct, has exactly the configured language."""
+    return F.coalesce(d["language"] == F.lit(rules.description_language), F.lit(False))
+
+
 def class_characteristic_pairs(feed: DataFrame) -> DataFrame:
     """Every class of K paired with every characteristic of K in the same document, whatever
     class the characteristic sits under; a class gets NULL characteristic fields when K has
@@ -243,20 +260,11 @@ def parent_linked_staging_rows(feed: DataFrame, rules: Rules = DEFAULT_RULES) ->
     exploded; so the whole plan is narrow (no join, no shuffle) and scales with the feed.
     """
     rec = eligible_records(feed, rules)
-    char_names, class_names = rules.characteristic_names, rules.class_names
-
-    def keep_class(c: Column) -> Column:
-        return (F.coalesce(c["name"].isin(list(class_names)), F.lit(False))
-                & ~c["type"].eqNullSafe("") & ~c["status"].eqNullSafe(""))
-
-    def keep_char(ch: Column) -> Column:
-        return (F.coalesce(ch["name"].isin(list(char_names)), F.lit(False))
-                & ~ch["description"].eqNullSafe(""))
-
     pairs = F.flatten(F.transform(
-        F.filter(_or_empty(F.array_compact("classifications")), keep_class),
+        F.filter(_or_empty(F.array_compact("classifications")), lambda c: keeps_class(c, rules)),
         lambda c: F.transform(
-            F.filter(_or_empty(F.array_compact(c["characteristics"])), keep_char),
+            F.filter(_or_empty(F.array_compact(c["characteristics"])),
+                     lambda ch: keeps_characteristic(ch, rules)),
             lambda ch: _staged_struct({
                 "clsfic_name": c["name"], "clsfic_type": c["type"], "clsfic_status": c["status"],
                 "clsfic_char_name": ch["name"], "clsfic_char_value": ch["value"],
@@ -281,9 +289,7 @@ def parent_linked_staging_rows(feed: DataFrame, rules: Rules = DEFAULT_RULES) ->
                 "materialGroupFive": d["materialGroupFive"], "sales_uom": d["unitOfMeasure"],
                 "sales_text": t["text"], "sales_language": t["language"]}))))))
 
-    en = F.filter(F.array_compact("materialDescriptions"),
-                  lambda d: F.coalesce(d["language"] == F.lit(rules.description_language),
-                                       F.lit(False)))
+    en = F.filter(F.array_compact("materialDescriptions"), lambda d: keeps_language(d, rules))
     rows = rec.select(
         *CARRY, *nested.header_columns(),
         F.explode(pairs).alias("_p"), F.col("materialDescriptions"), F.col("sales"),

@@ -766,3 +766,95 @@ SELECT o.file_name, o.load_order,
   (SELECT count(*) FROM sal_typed s WHERE s.filename = o.file_name) AS sales_rows,
   (SELECT count(*) FROM uom_rows s WHERE s.filename = o.file_name) AS uom_rows
 FROM ord o LEFT JOIN reasons r USING (file_name)"""
+
+_VERSION_COLS = [c for c in _MATERIAL_COLS if c not in (
+    "created_date", "updateddate", "hybridvalue", "approvedformanualexclusion",
+    "businessownerapproved")]
+_STATE = ", ".join(c for c in _VERSION_COLS if c not in (*_MAT_KEY, "filename"))
+
+MATERIAL_TARGET_HISTORY = BASE + TARGET_ROWS_CTE + ORDER_CTE + f"""
+, placed AS (
+  SELECT r.*, o.sort_time, row_number() OVER w AS place,
+    row({_STATE}) IS DISTINCT FROM lag(row({_STATE})) OVER w AS starts
+  FROM mat_rows r JOIN ord o ON o.file_name = r.filename
+  WHERE r.filename NOT IN (SELECT file_name FROM rejected)
+  WINDOW w AS (PARTITION BY {", ".join(_MAT_KEY)} ORDER BY o.load_order)),
+versioned AS (
+  SELECT *, count(*) FILTER (starts OR place = 1)
+    OVER (PARTITION BY {", ".join(_MAT_KEY)} ORDER BY place) AS version FROM placed),
+spans AS (
+  SELECT {", ".join(_MAT_KEY)}, version, count(*) AS documents, min(place) AS place
+  FROM versioned GROUP BY ALL)
+SELECT {", ".join("v." + c for c in _VERSION_COLS)}, v.version, s.documents,
+  v.sort_time AS valid_from,
+  lead(v.sort_time) OVER (PARTITION BY v.materialnumber, v.source, v.country_code
+                          ORDER BY v.version) AS valid_to
+FROM versioned v JOIN spans s ON s.version = v.version AND s.place = v.place
+  AND {" AND ".join(f"s.{k} IS NOT DISTINCT FROM v.{k}" for k in _MAT_KEY)}"""
+
+
+def _lineage_sql(target: str, rows: str, table: str, keys: list[str], shown: list[str],
+                 columns: list[str]) -> str:
+    same_key = " AND ".join(f"t.{k} IS NOT DISTINCT FROM p.{k}" for k in keys)
+    held = f"EXISTS (SELECT 1 FROM {table} t WHERE {same_key}"
+    changes = ", ".join(
+        f"CASE WHEN p.place > 1 AND p.{c} IS DISTINCT FROM p.old_{c} OR p.place = 1 AND {held}"
+        f" AND t.{c} IS DISTINCT FROM p.{c}) THEN '{c}' END" for c in columns) or "NULL"
+    previous = "".join(f", lag(r.{c}) OVER w AS old_{c}" for c in columns)
+    return f"""
+SELECT target, key, step, file_name, load_order,
+  CASE WHEN NOT held THEN 'insert' WHEN len(changed) > 0 THEN 'update' ELSE 'refresh' END AS action,
+  CASE WHEN held THEN changed ELSE [] END AS changed
+FROM (SELECT '{target}' AS target, [{", ".join("p." + k for k in shown)}] AS key, p.place AS step,
+        p.filename AS file_name, p.load_order, p.place > 1 OR {held}) AS held,
+        list_filter([{changes}], lambda x: x IS NOT NULL)::VARCHAR[] AS changed
+      FROM (SELECT r.*, o.load_order, row_number() OVER w AS place{previous}
+            FROM {rows} r JOIN ord o ON o.file_name = r.filename
+            WHERE r.filename NOT IN (SELECT file_name FROM rejected)
+            WINDOW w AS (PARTITION BY {", ".join("r." + k for k in keys)} ORDER BY o.load_order)) p)"""
+
+
+_UOM_COMPARED = sorted(c for c in _UOM_COLS if c not in (
+    *_UOM_KEY, "filename", "created_date", "last_updated_date"))
+DOCUMENT_LINEAGE_HISTORY = BASE + TARGET_ROWS_CTE + ORDER_CTE + " UNION ALL ".join([
+    _lineage_sql("material", "mat_rows", "material_target", _MAT_KEY, _MAT_KEY, _COMPARED),
+    _lineage_sql("uom", "uom_rows", "uom_target", _UOM_KEY, _UOM_KEY, _UOM_COMPARED),
+    _lineage_sql("sales", "sal_typed", "sales_org_target", _SALES_KEY, [
+        "materialnumber", "country_code", "sales_org", "sales_distributionchannel",
+        "sales_unitofmeasure", "salestexts_text", "division", "salestexts_language",
+        "sales_materialgroupfive"], [])])
+
+MATERIAL_LOAD_OUTCOMES = BASE + TARGET_ROWS_CTE + ORDER_CTE + f"""
+, taken AS (SELECT r.materialnumber, r.source, max(o.load_order) AS load_order,
+    arg_max(r.filename, o.load_order) AS filename
+  FROM mat_rows r JOIN ord o ON o.file_name = r.filename
+  WHERE r.filename NOT IN (SELECT file_name FROM rejected) GROUP BY ALL),
+sent AS (SELECT DISTINCT {K} FROM material_feed)
+SELECT s.*, CASE
+    WHEN NOT EXISTS (SELECT 1 FROM feed f WHERE f.rule IS NOT NULL AND {_same_key('f', 's')})
+      THEN 'ineligible'
+    WHEN NOT EXISTS (SELECT 1 FROM cur c WHERE {_same_key('c', 's')}) THEN 'no_class_pair'
+    WHEN NOT EXISTS (SELECT 1 FROM en e WHERE {_same_key('e', 's')}) THEN 'no_english_description'
+    WHEN s.file_name IN (SELECT file_name FROM rejected) THEN 'document_rejected'
+    WHEN t.load_order > o.load_order THEN 'superseded' ELSE 'current' END AS outcome,
+  coalesce(t.filename, (SELECT any_value(m.filename) FROM material_target m
+    WHERE m.country_code = 'IN' AND m.materialnumber IS NOT DISTINCT FROM nullif(s.materialNumber, '')
+      AND m.source IS NOT DISTINCT FROM nullif(s.source, ''))) AS target_file
+FROM sent s JOIN ord o ON o.file_name = s.file_name
+LEFT JOIN taken t ON t.materialnumber IS NOT DISTINCT FROM nullif(s.materialNumber, '')
+  AND t.source IS NOT DISTINCT FROM nullif(s.source, '')"""
+
+# Paths of up to 50 links; the tables hold no longer ones.
+MATERIAL_SUCCESSORS = BASE.replace("WITH", "WITH RECURSIVE", 1) + ORDER_CTE + """
+, held AS (SELECT m.materialNumber AS number, groupData.general.successorMaterial AS next,
+    dense_rank() OVER (PARTITION BY m.materialNumber ORDER BY o.load_order DESC) AS age
+  FROM material_feed m JOIN ord o ON o.file_name = m.file_name WHERE m.materialNumber IS NOT NULL),
+links AS (SELECT DISTINCT number, next FROM held WHERE age = 1 AND next <> ''),
+paths AS (SELECT number, next, 1 AS links FROM links
+  UNION SELECT p.number, l.next, p.links + 1 FROM paths p JOIN links l ON l.number = p.next
+  WHERE p.links < 50),
+finals AS (SELECT number, next AS final_material, min(links)::BIGINT AS links FROM paths
+  WHERE next NOT IN (SELECT number FROM links) GROUP BY ALL)
+SELECT DISTINCT l.number AS materialNumber, f.final_material, f.links,
+  coalesce(f.final_material IN (SELECT materialnumber FROM material_target), false) AS in_target
+FROM links l LEFT JOIN finals f ON f.number = l.number"""
