@@ -313,6 +313,17 @@ def landing_zone_master_load(spark: SparkSession, data_dir: str, load_date=None)
     return result.report
 
 
+def load_landing_folder(spark: SparkSession, folder: str, targets: dict[str, DataFrame],
+                        load_date=None) -> DataFrame:
+    """Whole curated load from the JSON files of a landing folder; the merged material target.
+
+    Bad files are set aside with their reason, and the three targets are published together.
+    """
+    result = load.landing_zone_master_load(landing_src.read_landing_zone(spark, folder), targets,
+                                           scratch_dir(spark, "folder-load"), load_date)
+    return spark.read.parquet(f"{result.run_dir}/material_target")
+
+
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's files as they land."""
     return inc.file_stream(spark, stream_path(data_dir, "material_feed"),

@@ -8,23 +8,29 @@ from nestkey.operators.columns import flatten_structs
 from nestkey.sources import landing
 
 
-def test_landing_zone_files_read_whole_with_metadata(spark, work_dir):
-    # Made-up landing files: one valid document, one upper-case suffix, one note.
-    root = os.path.join(work_dir, "in")
-    os.makedirs(root)
-    with open(os.path.join(root, "Materials_a_20240101000000.json"), "w") as fh:
-        fh.write('{"materials": [{"materialNumber": "1", "source": "08"}]}\n')
-    with open(os.path.join(root, "A.JSON"), "w") as fh:
-        fh.write('{"materials": []}')
-    with open(os.path.join(root, "notes.txt"), "w") as fh:
-        fh.write("free text")
-    objects = landing.read_landing_zone(spark, root)
-    got = {r["file_name"]: r["status"] for r in landing.validate_landing_files(
-        objects, prefix="in/").collect()}
-    assert got == {"Materials_a_20240101000000.json": "ok", "A.JSON": "ignored",
-                   "notes.txt": "ignored"}
-    parsed = landing.parse_documents(landing.classify_landing_objects(objects, prefix="in/"))
-    assert [r["materialNumber"] for r in parsed.collect()] == ["1"]
+def test_landing_folder_is_read_with_any_file_name(spark, work_dir):
+    # Made-up landing files: valid documents with odd names, other files and a sub-folder.
+    root = os.path.join(work_dir, "zone")
+    folder = os.path.join(root, landing.DEFAULT_PREFIX)
+    os.makedirs(f"{folder}/sub.json")
+    valid = '{"materials": [{"materialNumber": "1", "source": "08"}]}\n'
+    files = {"Materials_a_20240101000000.json": valid, "_b.json": valid, "c d%20%.json": valid,
+             ".e.json": valid, "A.JSON": valid, "notes.txt": "free text", "empty.json": "",
+             "sub.json/f.json": valid}
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+    os.utime(f"{folder}/_b.json", ns=(0, 1_700_000_000_123_456_000))
+    for uri in (root, f"file://{root}"):
+        objects = landing.read_landing_zone(spark, uri)
+        classified = landing.classify_landing_objects(objects)
+        assert {r["file_name"]: r["status"] for r in classified.collect()} == {
+            "Materials_a_20240101000000.json": "ok", "_b.json": "ok", "c d%20%.json": "ok",
+            ".e.json": "ok", "A.JSON": "ignored", "notes.txt": "ignored", "empty.json": "malformed"}
+        parsed = landing.parse_documents(classified).where("file_name = '_b.json'")
+        row = parsed.selectExpr("materialNumber", "unix_micros(file_modified) AS landed").first()
+        assert (row["materialNumber"], row["landed"]) == ("1", 1_700_000_000_123_456)
+    assert landing.read_landing_zone(spark, work_dir).count() == 0
 
 
 def test_flatten_structs_walks_nested_structs_and_keeps_arrays(spark):
