@@ -16,6 +16,7 @@ from nestkey.operators import nested, rules as rule_ops
 from nestkey.operators.ordering import application_order
 from nestkey.operators.ordering import file_processing_order as processing_order_of
 from nestkey.plans import curated, history, load, outer, profiling, targets as tg
+from nestkey.plans.backfill import monthly_backfill
 from nestkey.plans.publish import publish_tables, read_published
 from nestkey.schema import OUTER_SHOWN_COLUMNS, STAGING_COLUMNS, STAGING_SHOWN_COLUMNS
 from nestkey.session import scratch_dir
@@ -305,6 +306,13 @@ def curated_master_load(spark: SparkSession, data_dir: str, load_date=None) -> D
     return result.report
 
 
+def monthly_backfill_load(spark: SparkSession, data_dir: str,
+                          state_dir: str | None = None) -> DataFrame:
+    """The feed loaded month by month, resuming in ``state_dir``; what each month changed."""
+    return monthly_backfill(read_feed(spark, data_dir), read_targets(spark, data_dir),
+                            state_dir or scratch_dir(spark, "backfill-state"))
+
+
 def landing_zone_master_load(spark: SparkSession, data_dir: str, load_date=None) -> DataFrame:
     """Whole curated load from raw landing objects; returns the per-object report."""
     result = load.landing_zone_master_load(
