@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import heapq
 import struct
 import zlib
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -105,57 +108,91 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
+def best_exchange(own: list[int], room: int, others: int) -> tuple[int, tuple[int, ...], int]:
+    """The exchange that fills a bin with ``room`` best: gain, sizes to give, size to take.
+
+    ``own`` are the sizes in the bin and bit s of ``others`` tells that a document of s tokens can be
+    had. Given away are no document, one or two.
+    """
+    best, counts = (0, (), 0), Counter(own)
+    sizes = sorted(counts)
+    pairs = ((a, b) for i, a in enumerate(sizes) for b in sizes[i:] if a != b or counts[a] > 1)
+    for given in chain([()], ((s,) for s in sizes), pairs):
+        most = sum(given) + room
+        taken = (others & ((1 << most + 1) - 1)).bit_length() - 1
+        gain = taken - sum(given)
+        if gain > best[0]:
+            best = gain, given, taken
+            if gain == room:
+                break
+    return best
+
+
 def exchange(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[list[int]]:
-    """Empty bins by local search.
+    """Empty bins by local search, in rounds until one empties none."""
+    while len(fewer := exchange_round(bins, lengths, capacity)) < len(bins):
+        bins = fewer
+    return fewer
+
 
-    The least full bin gives documents away: one moves to an underfull bin, or one or two are
-    exchanged for a shorter one there. Every step fills the fuller bin further, which raises the
-    sum of squared fills, so the search ends; an emptied bin is gone.
+def exchange_round(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[list[int]]:
+    """One round of the search, in which every underfull bin has its turn.
+
+    The fullest underfull bin takes a document from a less full one, for nothing or in exchange for
+    one or two smaller ones, as long as that fills it further; then the next one does. Every step
+    raises the sum of squared fills, and room gathers in few bins, which run empty. It isn't begun if there are as few bins as the tokens need.
     """
-    fill = np.array([lengths[b].sum() for b in bins], dtype=np.int64)
-    full = [b for b, f in zip(bins, fill) if f == capacity]
-    bins, fill = [b for b, f in zip(bins, fill) if f < capacity], fill[fill < capacity]
-    order = np.argsort(fill, kind="stable")
-    bins, fill = [bins[i] for i in order], fill[order].copy()
-    first = 0  # bins before it are empty
-    while first < len(bins) - 1 and (capacity - fill[first + 1:]).sum() >= fill[first]:
-        source = bins[first]
-        items = np.array([i for b in bins[first + 1:] for i in b])
-        home = np.repeat(np.arange(first + 1, len(bins)), [len(b) for b in bins[first + 1:]])
-        while source:
-            own = lengths[source]
-            pairs = np.triu_indices(min(len(source), 40), 1)
-            given = [(k,) for k in range(len(source))] + list(zip(*(p.tolist() for p in pairs)))
-            sizes = np.concatenate([own, own[pairs[0]] + own[pairs[1]]])
-            ranked = np.argsort(sizes, kind="stable")
-            room = capacity - fill[first + 1:]
-            # What a bin could give back in exchange: one of its documents, or nothing (a move).
-            back = np.concatenate([lengths[items], np.zeros(len(room), dtype=lengths.dtype)])
-            at = np.concatenate([home, np.arange(first + 1, len(bins))])
-            best = np.searchsorted(sizes[ranked], back + room[at - first - 1], side="right") - 1
-            net = np.where(best >= 0, sizes[ranked[best]] - back, 0)
-            net = np.where(fill[at] + net > fill[first], net, 0)
-            chosen = int(np.argmax(net))
-            if net[chosen] <= 0:
+    size = lengths.tolist()
+    fill = [sum(size[i] for i in b) for b in bins]
+    if len(bins) <= -(-sum(fill) // capacity):
+        return bins
+    bins = [list(b) for b in bins]
+    offered: dict[int, dict[int, int]] = defaultdict(dict)  # size -> document -> bin
+    sizes = 0  # bit s is set while a document of s tokens is offered
+
+    def offer(item: int, at: int) -> None:
+        nonlocal sizes
+        offered[size[item]][item] = at
+        sizes |= 1 << size[item]
+
+    def withdraw(item: int) -> int:
+        nonlocal sizes
+        same = offered[size[item]]
+        at = same.pop(item)
+        if not same:
+            sizes ^= 1 << size[item]
+        return at
+
+    waiting = [(-f, n) for n, f in enumerate(fill) if f < capacity]
+    heapq.heapify(waiting)
+    for _, n in waiting:
+        for item in bins[n]:
+            offer(item, n)
+    settled = set()
+    while waiting:
+        known, n = heapq.heappop(waiting)
+        if n in settled or -known != fill[n]:
+            continue  # it has given documents away since
+        settled.add(n)
+        for item in bins[n]:
+            withdraw(item)
+        while fill[n] and fill[n] < capacity:
+            gain, given, taken = best_exchange([size[i] for i in bins[n]], capacity - fill[n], sizes)
+            if not gain:
                 break
-            gain, step = net[chosen], (given[ranked[best[chosen]]], int(at[chosen]),
-                                       chosen if chosen < len(items) else None)
-            given, target, back = step
-            moved = [source[k] for k in given]
-            source = [i for k, i in enumerate(source) if k not in given]
-            if back is not None:
-                bins[target].remove(items[back])
-                source.append(int(items[back]))
-                items, home = np.delete(items, back), np.delete(home, back)
-            bins[target] = bins[target] + moved
-            items, home = np.append(items, moved), np.append(home, [target] * len(moved))
-            fill[target] += gain
-            fill[first] -= gain
-        bins[first] = source
-        if source:
-            break
-        first += 1
-    return full + [b for b in bins if b]
+            item = next(iter(offered[taken]))
+            other = withdraw(item)
+            bins[other].remove(item)
+            for s in given:
+                back = next(i for i in bins[n] if size[i] == s)
+                bins[n].remove(back)
+                bins[other].append(back)
+                offer(back, other)
+            bins[n].append(item)
+            fill[n] += gain
+            fill[other] -= gain
+            heapq.heappush(waiting, (-fill[other], other))
+    return [b for b in bins if b]
 
 
 def pack_block(pieces: pd.DataFrame, capacity: int, first_id: int, carried: float) -> pd.DataFrame:

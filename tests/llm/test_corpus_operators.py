@@ -301,3 +301,17 @@ def test_short_and_very_frequent_benchmark_items_are_found(spark):
     found = contamination.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"),
                                      spark.createDataFrame(items, "item_id long, text string"))
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == held
+
+
+def test_exchanges_empty_bins_that_best_fit_needs():
+    made, lengths = random.Random(2), []
+    while len(lengths) < 900:  # triples that fill 300 bins exactly
+        a, b = made.randrange(1025, 2047), made.randrange(1025, 2047)
+        if 1024 < 4096 - a - b < 2048:
+            lengths += [a, b, 4096 - a - b]
+    lengths = np.array(lengths)
+    first = packing.best_fit(lengths, 4096)
+    bins = packing.exchange(first, lengths, 4096)
+    assert sorted(i for b in bins for i in b) == list(range(len(lengths)))
+    assert max(lengths[b].sum() for b in bins) <= 4096
+    assert len(first) > 330 and len(bins) < 312
