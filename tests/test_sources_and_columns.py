@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
-from nestkey.operators.columns import flatten_structs
+import pytest
+
+from nestkey.operators.columns import drop_columns, flatten_structs, project_if_present
+from nestkey.operators.relational import union_missing_columns
 from nestkey.sources import landing
 
 
@@ -41,3 +44,15 @@ def test_flatten_structs_walks_nested_structs_and_keeps_arrays(spark):
     assert flat.columns == ["s.a.b", "s.a.c", "s.d", "arr", "k"]
     row = flat.collect()[0]
     assert (row[0], row[1], row[2], row[3]) == ("x", None, "y", [1, 2])
+
+
+def test_layouts_that_differ_are_dropped_filled_and_appended(spark):
+    with_texts = spark.createDataFrame([("a", "x", 1)], "org string, salesTexts string, line int")
+    plain = spark.createDataFrame([("b",)], "org string")
+    shaped = project_if_present(with_texts, "salesTexts", {"text": ""}, ["salesTexts", "line"])
+    assert project_if_present(plain, "salesTexts", {"text": ""}, []).columns == ["org"]
+    both = union_missing_columns(shaped, plain)
+    assert sorted(map(tuple, both.collect())) == [("a", ""), ("b", None)]
+    assert drop_columns(both, ["text"]).columns == ["org"]
+    with pytest.raises(ValueError):
+        drop_columns(both, ["absent"])

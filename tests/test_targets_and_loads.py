@@ -11,7 +11,7 @@ from documents import base_material, doc_name, feed, general
 from pyspark.sql import functions as F
 
 from nestkey.operators.ordering import file_processing_order
-from nestkey.plans import load, publish
+from nestkey.plans import history, load, publish
 from nestkey.plans import targets as tg
 from nestkey.schema import (MATERIAL_TARGET_COLUMNS, SALES_TARGET_COLUMNS, UOM_TARGET_COLUMNS,
                             ddl)
@@ -146,3 +146,27 @@ def test_failed_publish_leaves_previous_run_visible(spark, work_dir):
         publish.publish_tables({"a": good.union(good), "b": failing}, root)
     visible = publish.read_published(spark, root, ["a", "b"])
     assert visible["a"].count() == 1
+
+
+def test_merged_targets_become_visible_together(spark, work_dir):
+    stored = empty_targets(spark)
+    stored["material"] = upsert(spark, feed(spark, {FIRST: [base_material("1"), base_material("9")]}),
+                                "material", stored["material"], D1)
+    f = feed(spark, {SECOND: [base_material("1"), base_material("2", unitsOfMeasure=[])]})
+    report = load.publish_merged(f, stored, f"{work_dir}/targets", D2).collect()
+    assert {r["target"]: (r["previous_rows"], r["rows"], r["loaded_rows"]) for r in report} == {
+        "material": (2, 3, 2), "sales": (0, 2, 2), "uom": (0, 2, 2)}
+
+
+def test_rejected_rows_are_shown_side_by_side(spark):
+    two_names = base_material(materialDescriptions=[{"language": "EN", "description": "One"},
+                                                    {"language": "EN", "description": "Two"}])
+    same_date = general(two_names, materialRecordCreateDate="20220930")
+    unreadable = general(base_material("2"), materialRecordCreateDate="soon")
+    f = feed(spark, {FIRST: [two_names, same_date], SECOND: [unreadable, base_material("3")]})
+    rows = {(r["file_name"], r["target"], r["reason"], r["key"][0], *r["fields"], *r["texts"])
+            for r in history.rejected_document_samples(f).collect()}
+    assert rows == {
+        (FIRST, "material", "key_conflict", "000000000000000001", "materialdescription", "One"),
+        (FIRST, "material", "key_conflict", "000000000000000001", "materialdescription", "Two"),
+        (SECOND, "material", "bad_value", "2", "materialrecordcreatedate", "soon")}
