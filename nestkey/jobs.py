@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from nestkey.operators import nested, rules as rule_ops
 from nestkey.operators.ordering import application_order
 from nestkey.operators.ordering import file_processing_order as processing_order_of
-from nestkey.plans import curated, history, load, outer, profiling, targets as tg
+from nestkey.plans import catalogue, curated, history, load, outer, profiling, targets as tg
 from nestkey.plans.backfill import monthly_backfill
 from nestkey.plans.publish import publish_tables, read_published
 from nestkey.schema import OUTER_SHOWN_COLUMNS, STAGING_COLUMNS, STAGING_SHOWN_COLUMNS
@@ -269,6 +269,17 @@ def atomic_target_publish(spark: SparkSession, data_dir: str, load_date=None) ->
     return load.publish_merged(feed, stored, f"{scratch_dir(spark, 'publish')}/targets", load_date)
 
 
+def material_catalogue_export(spark: SparkSession, data_dir: str, load_date=None) -> DataFrame:
+    """One JSON document per material of the merged targets, written out; shown in short."""
+    feed = read_feed(spark, data_dir)
+    merged = load.merged_targets(tg.incoming_rows(feed, load_date), read_targets(spark, data_dir),
+                                 application_order(feed), load_date)
+    documents = catalogue.material_documents(*[merged[name] for name in load.TARGET_TABLES.values()])
+    path = f"{scratch_dir(spark, 'catalogue')}/documents"
+    documents.write.json(path)
+    return catalogue.catalogue_overview(spark.read.schema(documents.schema).json(path))
+
+
 # ---------------------------------------------------------------- history
 
 

@@ -60,5 +60,6 @@ ORACLE_SQL: dict[str, str] = {
     "document_lineage_history": st.DOCUMENT_LINEAGE_HISTORY,
     "material_load_outcomes": st.MATERIAL_LOAD_OUTCOMES,
     "material_successors": st.MATERIAL_SUCCESSORS,
+    "material_catalogue_export": st.MATERIAL_CATALOGUE_EXPORT,
     "curated_master_load": st.CURATED_MASTER_LOAD,
 }

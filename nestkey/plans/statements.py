@@ -858,3 +858,21 @@ finals AS (SELECT number, next AS final_material, min(links)::BIGINT AS links FR
 SELECT DISTINCT l.number AS materialNumber, f.final_material, f.links,
   coalesce(f.final_material IN (SELECT materialnumber FROM material_target), false) AS in_target
 FROM links l LEFT JOIN finals f ON f.number = l.number"""
+
+
+def _codes_sql(table: str, column: str) -> str:
+    return (f"(SELECT coalesce(list_sort(list(DISTINCT x.{column})), []) FROM {table} x"
+            f" WHERE x.materialnumber IS NOT DISTINCT FROM m.materialnumber"
+            f" AND x.country_code IS NOT DISTINCT FROM m.country_code AND x.{column} <> 'NULL')")
+
+
+MATERIAL_CATALOGUE_EXPORT = f"""
+WITH merged AS MATERIALIZED ({MATERIAL_TARGET_UPSERT}),
+merged_sales AS MATERIALIZED ({SALES_ORG_TARGET_UPSERT}),
+merged_units AS MATERIALIZED ({UOM_TARGET_UPSERT})
+SELECT m.materialnumber, m.source, m.country_code, m.materialdescription, m.branddescription,
+  m.productname, {_codes_sql("merged_sales", "sales_org")} AS sales_orgs,
+  {_codes_sql("merged_sales", "sales_distributionchannel")} AS channels,
+  {_codes_sql("merged_units", "alternateunitofmeasure")} AS units,
+  {_codes_sql("merged_units", "internationalarticlenumber")} AS article_numbers
+FROM merged m"""
