@@ -7,7 +7,7 @@ so a rule is one ``filter`` that Catalyst can push into the scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,14 +17,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def equals_all(values: Mapping[str, str]) -> Column:
-    """Conjunction of equalities; a NULL operand fails."""
-    cond = F.lit(True)
-    for name, value in values.items():
-        cond = cond & F.coalesce(_col(name) == F.lit(value), F.lit(False))
-    return cond
-
-
 def is_in(column: str | Column, values: Iterable[str]) -> Column:
     """Allow-list membership; NULL fails."""
     return F.coalesce(_col(column).isin(list(values)), F.lit(False))

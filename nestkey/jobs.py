@@ -8,6 +8,8 @@ what they wrote, read back. Loads take ``load_date`` (default: today).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,8 @@ from pyspark.sql import functions as F
 from nestkey.operators import nested, rules as rule_ops
 from nestkey.operators.ordering import application_order
 from nestkey.operators.ordering import file_processing_order as processing_order_of
-from nestkey.plans import catalogue, curated, history, load, outer, profiling, targets as tg
+from nestkey.plans import (
+    catalogue, codes, curated, duplicates, history, load, maintenance, outer, profiling, targets as tg)
 from nestkey.plans.backfill import monthly_backfill
 from nestkey.plans.publish import publish_tables, read_published
 from nestkey.schema import OUTER_SHOWN_COLUMNS, STAGING_COLUMNS, STAGING_SHOWN_COLUMNS
@@ -307,6 +310,48 @@ def material_successors(spark: SparkSession, data_dir: str) -> DataFrame:
                                        read_table(spark, data_dir, "material_target"))
 
 
+# ---------------------------------------------------------------- upkeep
+
+
+def withdraw_documents(spark: SparkSession, data_dir: str, first_day: dt.date = dt.date(2024, 7, 1),
+                       last_day: dt.date = dt.date(2024, 9, 30), load_date=None) -> DataFrame:
+    """Publish the targets without the documents that landed from ``first_day`` to ``last_day``."""
+    return maintenance.withdraw_documents(
+        read_feed(spark, data_dir), read_targets(spark, data_dir),
+        f"{scratch_dir(spark, 'withdrawal')}/targets", first_day, last_day, load_date)
+
+
+def material_target_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged material target with lost values restored, written to a new table."""
+    repaired = maintenance.repaired_materials(read_feed(spark, data_dir),
+                                              read_table(spark, data_dir, "material_target"))
+    return overwrite_table(repaired, f"{scratch_dir(spark, 'repair')}/material_target")
+
+
+def deleted_material_purge(spark: SparkSession, data_dir: str, load_date=None) -> DataFrame:
+    """Publish the merged targets without materials that their source deleted; what was removed."""
+    return maintenance.purge_deleted_materials(
+        read_feed(spark, data_dir), read_targets(spark, data_dir),
+        f"{scratch_dir(spark, 'purge')}/targets", load_date)
+
+
+def new_material_duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most similar known or new material for every material that the next merge inserts."""
+    feed, stored = read_feed(spark, data_dir), read_table(spark, data_dir, "material_target")
+    winning = overwrite_table(tg.incoming_material_winners(feed, application_order(feed)),
+                              f"{scratch_dir(spark, 'winning-materials')}/rows")
+    return duplicates.new_material_duplicates(stored, winning,
+                                              tg.merge_target(stored, winning, "material"))
+
+
+def code_spelling_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return codes.spelling_losses(read_feed(spark, data_dir))
+
+
+def code_text_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return codes.code_texts(read_feed(spark, data_dir))
+
+
 # ---------------------------------------------------------------- whole loads
 
 

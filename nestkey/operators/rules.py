@@ -7,13 +7,13 @@ with one ``filter`` so it is pushed towards the scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestkey.functions.predicates import (
-    equals_all, is_in, not_blank, not_equal_keep_null, not_in_keep_null)
+from nestkey.functions.predicates import is_in, not_blank, not_equal_keep_null, not_in_keep_null
 from nestkey.schema import DOC, KEY
 
 
@@ -53,28 +53,39 @@ def _general(field: str) -> Column:
     return F.col("generalData").getField(field)
 
 
-def source_08_condition(rules: Rules = DEFAULT_RULES) -> Column:
+def sent_code(field: str) -> Column:
+    """``source`` or a rule field of a feed row, as sent."""
+    return F.col("source") if field == "source" else _general(field)
+
+
+def source_08_condition(rules: Rules = DEFAULT_RULES,
+                        code: Callable[[str], Column] = sent_code) -> Column:
     return (
-        equals_all({"source": rules.source_08})
-        & F.coalesce(_general("materialType") == F.lit(rules.type_08), F.lit(False))
-        & not_in_keep_null(_general("materialGroup"), rules.denied_groups_08)
+        is_in(code("source"), (rules.source_08,))
+        & is_in(code("materialType"), (rules.type_08,))
+        & not_in_keep_null(code("materialGroup"), rules.denied_groups_08)
     )
 
 
-def source_bc_condition(rules: Rules = DEFAULT_RULES) -> Column:
+def source_bc_condition(rules: Rules = DEFAULT_RULES,
+                        code: Callable[[str], Column] = sent_code) -> Column:
     return (
-        equals_all({"source": rules.source_bc})
-        & is_in(_general("crossPlantMaterialStatus"), rules.statuses_bc)
-        & is_in(_general("materialType"), rules.types_bc)
-        & not_equal_keep_null(_general("baseUnitOfMeasure"), rules.denied_base_unit_bc)
-        & not_in_keep_null(_general("productHierarchyLevel5"), rules.denied_level5_bc)
+        is_in(code("source"), (rules.source_bc,))
+        & is_in(code("crossPlantMaterialStatus"), rules.statuses_bc)
+        & is_in(code("materialType"), rules.types_bc)
+        & not_equal_keep_null(code("baseUnitOfMeasure"), rules.denied_base_unit_bc)
+        & not_in_keep_null(code("productHierarchyLevel5"), rules.denied_level5_bc)
     )
 
 
-def eligibility_rule(rules: Rules = DEFAULT_RULES) -> Column:
-    """'08' or 'BC' for the rule that admits a feed row, else NULL. The rules are disjoint."""
-    return (F.when(source_08_condition(rules), F.lit(rules.source_08))
-            .when(source_bc_condition(rules), F.lit(rules.source_bc)))
+def eligibility_rule(rules: Rules = DEFAULT_RULES,
+                     code: Callable[[str], Column] = sent_code) -> Column:
+    """'08' or 'BC' for the rule that admits a feed row, else NULL. The rules are disjoint.
+
+    ``code`` gives the tested value of ``source`` and each rule field.
+    """
+    return (F.when(source_08_condition(rules, code), F.lit(rules.source_08))
+            .when(source_bc_condition(rules, code), F.lit(rules.source_bc)))
 
 
 RULE_FIELDS = ("materialType", "materialGroup", "crossPlantMaterialStatus",

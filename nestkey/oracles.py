@@ -1,6 +1,7 @@
 """DuckDB statements of what the reports return, keyed by report name."""
 
 from nestkey.plans import statements as st
+from nestkey.plans import upkeep_statements as upkeep
 
 ORACLE_SQL: dict[str, str] = {
     "eligible_source_08": st.ELIGIBLE_SOURCE_08,
@@ -61,5 +62,11 @@ ORACLE_SQL: dict[str, str] = {
     "material_load_outcomes": st.MATERIAL_LOAD_OUTCOMES,
     "material_successors": st.MATERIAL_SUCCESSORS,
     "material_catalogue_export": st.MATERIAL_CATALOGUE_EXPORT,
+    "withdraw_documents": upkeep.WITHDRAW_DOCUMENTS,
+    "material_target_repair": upkeep.MATERIAL_TARGET_REPAIR,
+    "deleted_material_purge": upkeep.DELETED_MATERIAL_PURGE,
+    "new_material_duplicate_check": upkeep.NEW_MATERIAL_DUPLICATE_CHECK,
+    "code_spelling_losses": upkeep.CODE_SPELLING_LOSSES,
+    "code_text_lookup": upkeep.CODE_TEXT_LOOKUP,
     "curated_master_load": st.CURATED_MASTER_LOAD,
 }
