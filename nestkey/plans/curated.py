@@ -13,18 +13,24 @@ fan-out) are answered from per-key counts, without building the product.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nestkey.functions.predicates import is_in
 from nestkey.functions.values import blanks_to_null
 from nestkey.operators import nested
 from nestkey.operators.nested import CARRY, leaf
-from nestkey.operators.relational import join_on_key, semi_join_on_key
+from nestkey.operators.relational import anti_join_on_key, join_on_key, semi_join_on_key
 from nestkey.operators.rules import (
     DEFAULT_RULES, Rules, chain_condition, characteristic_condition, class_condition,
-    eligible_records, language_condition, sales_org_condition)
+    eligibility_rule, eligible_records, language_condition, sales_org_condition)
+from nestkey.operators.spread import NUMBER, heavy_keys, numbered_rows, spread_join
 from nestkey.schema import (
     CLASS_PAIR_COLUMNS, CURATION_FLAGS, HEADER_COLUMNS, STAGING_COLUMNS, UNIT_COLUMNS)
+from nestkey.session import scratch_dir
+from nestkey.sources.snapshot import overwrite_table
 
 DOC_KEY = list(CARRY)
 
@@ -112,18 +118,6 @@ def surviving_materials(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     return survivor_filter(elig, feed, rules)
 
 
-def _staging_children(feed: DataFrame, rules: Rules):
-    pairs = curated_class_pairs(feed, rules)
-    desc = english_descriptions(feed, rules).select(
-        *CARRY, F.col("description").alias("material_desc"),
-        F.col("language").alias("material_language"))
-    sales = scoped_sales_pairs(feed, rules).select(
-        *CARRY, "salesOrg", "distributionChannel", "materialGroupFive",
-        F.col("unitOfMeasure").alias("sales_uom"))
-    units = nested.material_units(feed)
-    return pairs, desc, sales, units
-
-
 def finish_staging(rows: DataFrame, rules: Rules = DEFAULT_RULES,
                    sales_text: Column | None = None,
                    sales_language: Column | None = None) -> DataFrame:
@@ -142,18 +136,80 @@ def finish_staging(rows: DataFrame, rules: Rules = DEFAULT_RULES,
     return blanks_to_null(rows, STAGING_COLUMNS)
 
 
-def curated_staging_raw(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Curated staging rows before blanks become NULL, with ``file_name`` kept for lineage.
+def element_count(array: Column) -> Column:
+    """How many elements other than NULL an array has; 0 for a NULL array."""
+    return F.coalesce(F.size(F.array_compact(array)), F.lit(0))
+
+
+def inner_elements(array: str, field: str) -> Column:
+    """The elements of the lists that the elements of ``array`` hold in ``field``."""
+    return F.flatten(F.transform(F.array_compact(array), lambda e: F.coalesce(e[field], F.array())))
+
+
+def _heavy_materials(feed: DataFrame, rules: Rules, limit: int) -> DataFrame:
+    """(document, K) that would bring more than ``limit`` staging rows."""
+    def kept(array: Column, test) -> Column:
+        return F.size(F.filter(F.array_compact(array), test))
+
+    return heavy_keys(feed, DOC_KEY, [
+        eligibility_rule(rules).isNotNull().cast("int"),
+        kept(F.col("classifications"), lambda c: keeps_class(c, rules)),
+        kept(inner_elements("classifications", "characteristics"),
+             lambda c: keeps_characteristic(c, rules)),
+        kept(F.col("materialDescriptions"), lambda d: keeps_language(d, rules)),
+        kept(F.col("sales"), lambda s: is_in(s["salesOrg"], rules.sales_orgs)),
+        kept(inner_elements("sales", "distributionChains"),
+             lambda c: is_in(c["distributionChannel"], rules.distribution_channels)),
+        element_count(F.col("unitsOfMeasure"))], limit)
+
+
+def split_heavy(feed: DataFrame, heavy: DataFrame, label: str) -> tuple[DataFrame, DataFrame | None]:
+    """``feed`` without the records of heavy (document, K), and those records, None without any."""
+    heavy = overwrite_table(heavy, f"{scratch_dir(feed.sparkSession, label)}/heavy")
+    if heavy.isEmpty():
+        return feed, None
+    return anti_join_on_key(feed, heavy, DOC_KEY), semi_join_on_key(feed, heavy, DOC_KEY)
+
+
+def _staging_product(feed: DataFrame, rules: Rules, join: Callable[..., DataFrame],
+                     side: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Eligible headers joined with their kept children by ``join``; ``side`` prepares each input.
 
     Inner joins (class pairs, descriptions) come first so the product only grows for
     survivors; sales and units are left joins, giving NULL parts when K has none.
     """
-    headers = eligible_headers(feed, rules).drop("rule")
-    pairs, desc, sales, units = _staging_children(feed, rules)
-    rows = join_on_key(headers, pairs, DOC_KEY, "inner")
-    rows = join_on_key(rows, desc, DOC_KEY, "inner")
-    rows = join_on_key(rows, sales, DOC_KEY, "left")
-    rows = join_on_key(rows, units, DOC_KEY, "left")
+    classes = side(nested.material_classes(feed).filter(class_condition(rules)))
+    chars = side(nested.material_characteristics(feed).filter(characteristic_condition(rules)))
+    desc = side(english_descriptions(feed, rules).select(
+        *CARRY, F.col("description").alias("material_desc"),
+        F.col("language").alias("material_language")))
+    orgs = side(nested.material_sales_orgs(feed).filter(sales_org_condition(rules)))
+    chains = side(nested.material_distribution_chains(feed).filter(chain_condition(rules))
+                  .withColumnRenamed("unitOfMeasure", "sales_uom"))
+    rows = join(side(eligible_headers(feed, rules).drop("rule")),
+                join(classes, chars, DOC_KEY, "inner"), DOC_KEY, "inner")
+    rows = join(rows, desc, DOC_KEY, "inner")
+    rows = join(rows, join(orgs, chains, DOC_KEY, "inner"), DOC_KEY, "left")
+    return join(rows, side(nested.material_units(feed)), DOC_KEY, "left")
+
+
+# Staging rows of one (document, K) that one task may build.
+ROWS_PER_TASK = 1_000_000
+
+
+def curated_staging_raw(feed: DataFrame, rules: Rules = DEFAULT_RULES,
+                        rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Curated staging rows before blanks become NULL, with ``file_name`` kept for lineage.
+
+    A (document, K) that would bring more than ``rows_per_task`` rows is spread over several tasks.
+    """
+    usual, heavy = split_heavy(feed, _heavy_materials(feed, rules, rows_per_task), "curated-staging")
+    rows = _staging_product(usual, rules, join_on_key, lambda df: df)
+    if heavy is not None:
+        # Stored, so that a task run again numbers its rows as before.
+        heavy = overwrite_table(heavy, f"{scratch_dir(feed.sparkSession, 'heavy-materials')}/records")
+        rows = rows.unionByName(
+            _staging_product(heavy, rules, spread_join, numbered_rows).drop(NUMBER))
     null = F.lit(None).cast("string")
     return rows.withColumns({
         "sales_text": null, "sales_language": null,
@@ -162,9 +218,10 @@ def curated_staging_raw(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     }).select("file_name", *STAGING_COLUMNS)
 
 
-def curated_staging_rows(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def curated_staging_rows(feed: DataFrame, rules: Rules = DEFAULT_RULES,
+                         rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The 86 staging columns of the curated load; '' becomes NULL, repeats are kept."""
-    raw = curated_staging_raw(feed, rules)
+    raw = curated_staging_raw(feed, rules, rows_per_task)
     return blanks_to_null(raw, STAGING_COLUMNS)
 
 
