@@ -5,6 +5,9 @@ outer spaces are not trimmed, and text may span lines. Empty strings and NULLs a
 written as empty fields, and empty fields read back as NULL, which is how a staging load
 turns ``''`` into NULL. Reading binds columns by position against a fixed string schema and
 skips each file's header line, so the CSV header names are never trusted.
+
+Staging rows repeat most of their text, so the files are compressed. Texts that span lines keep
+Spark from splitting a CSV file anyway, so this costs no parallel reading.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "compression": "gzip",
 }
 
 READ_OPTIONS = {

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 from nestkey.operators.nested import material_headers
 from nestkey.sources import landing
@@ -75,3 +76,10 @@ def test_csv_hand_off_keeps_text_and_reads_blanks_as_null(spark, work_dir):
     back = {r["i"]: r["v"] for r in read_staging_csv(spark, f"{work_dir}/csv", df.schema).collect()}
     for i, t in enumerate(texts):
         assert back[str(i)] == (None if t == "" else t)
+
+
+def test_csv_hand_off_stores_repeated_text_in_little_room(spark, work_dir):
+    df = spark.range(20000).selectExpr("repeat('the same text ', 10) AS v", "'1' AS i").coalesce(1)
+    write_staging_csv(df, f"{work_dir}/csv")
+    assert sum(p.stat().st_size for p in Path(f"{work_dir}/csv").glob("part-*")) < 20000 * 140 / 10
+    assert read_staging_csv(spark, f"{work_dir}/csv", df.schema).distinct().count() == 1
