@@ -83,3 +83,12 @@ def test_csv_hand_off_stores_repeated_text_in_little_room(spark, work_dir):
     write_staging_csv(df, f"{work_dir}/csv")
     assert sum(p.stat().st_size for p in Path(f"{work_dir}/csv").glob("part-*")) < 20000 * 140 / 10
     assert read_staging_csv(spark, f"{work_dir}/csv", df.schema).distinct().count() == 1
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_documents_are_inspected_in_small_batches(spark):
+    """Arrow batches hold thousands of whole documents."""
+    assert "ArrowEvalPython" not in plan_of(landing.classify_landing_objects(objects(spark, [(P + "a.json", "{}")])))
