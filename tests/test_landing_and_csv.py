@@ -92,3 +92,7 @@ def plan_of(df) -> str:
 def test_documents_are_inspected_in_small_batches(spark):
     """Arrow batches hold thousands of whole documents."""
     assert "ArrowEvalPython" not in plan_of(landing.classify_landing_objects(objects(spark, [(P + "a.json", "{}")])))
+
+
+def test_field_paths_are_listed_in_small_batches(spark):
+    assert "ArrowEvalPython" not in plan_of(landing.document_field_inventory(objects(spark, [(P + "a.json", "{}")])))
