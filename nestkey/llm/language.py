@@ -207,13 +207,14 @@ def predict_languages(docs: DataFrame, held_out_folds: int = 5) -> DataFrame:
                         F.col("found.score").alias("score"))
 
 
-def usual_code_lengths(docs: DataFrame, trees: dict[str, ContextTree],
-                       docs_per_language: int = 300) -> dict[str, float]:
-    """Bits per byte that 99 of 100 texts of each language stay below, from labelled texts."""
-    drawn = labelled_sample(docs, docs_per_language)
-    found = drawn.select("lang", language_of(drawn, trees).alias("found"))
+def usual_code_lengths(docs: DataFrame, trees: dict[str, ContextTree]) -> dict[str, float]:
+    """Bits per byte that 99 of 100 texts of each language stay below, from all labelled texts."""
+    labelled = docs.where("text is not null and lang is not null")
+    found = labelled.select("lang", language_of(labelled, trees).alias("found"))
+    # Rounded, so that the percentile counts some thousand values, however many texts there are.
+    bits = F.round("found.bits_per_byte", 3)
     usual = (found.where(F.col("lang") == F.col("found.lang")).groupBy("lang")
-             .agg(F.percentile("found.bits_per_byte", F.lit(0.99)).alias("bits")))
+             .agg(F.percentile(bits, F.lit(0.99)).alias("bits")))
     return {r["lang"]: r["bits"] for r in usual.collect()}
 
 

@@ -142,6 +142,14 @@ def test_languages_are_told_apart(spark, docs, none):
     assert language.predict_languages(none).count() == 0
 
 
+def test_usual_code_lengths_come_from_all_labelled_texts(spark):
+    frame = spark.createDataFrame([("en", prose(n, 3 + n % 40)) for n in range(1500)], "lang string, text string")
+    trees = language.learn_languages(frame)
+    bits = [r[0] for r in frame.select(language.language_of(frame, trees)["bits_per_byte"]).collect()]
+    assert language.usual_code_lengths(frame, trees)["en"] == pytest.approx(
+        np.percentile(np.round(bits, 3), 99), abs=1e-6)
+
+
 def test_unlearnt_languages_go_and_clean_documents_stay(spark, data_root):
     stored = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("text is not null")
     for unlearnt in ("en", "fr"):
