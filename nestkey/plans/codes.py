@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nestkey.functions.values import blank_to_null
 from nestkey.operators.nested import CARRY
-from nestkey.operators.ordering import application_order
+from nestkey.operators.ordering import file_processing_order
 from nestkey.operators.relational import join_on_key
 from nestkey.operators.rules import DEFAULT_RULES, RULE_FIELDS, Rules, eligibility_rule, sent_code
 from nestkey.plans.curated import keeps_characteristic, keeps_class, keeps_language
@@ -24,23 +24,31 @@ CODE_TEXTS = {
 
 def code_texts(feed: DataFrame) -> DataFrame:
     """Every code with its text in the last document that gives one, that document, and how many
-    texts and documents it ever had. Within a document the text of most records wins."""
-    pairs = F.array(*[F.struct(F.lit(code.split(".")[-1]).alias("field"), F.col(code).alias("code"),
+    texts and documents it ever had. Within a document the text of most records wins.
+
+    Documents go by their number in processing order and fields by their position, as their names
+    would be most of what is sorted; the few results get the names back.
+    """
+    order = file_processing_order(feed).select("file_name", "load_order")
+    pairs = F.array(*[F.struct(F.lit(at).cast("tinyint").alias("at"), F.col(code).alias("code"),
                                blank_to_null(F.col(text)).alias("text"))
-                      for code, text in CODE_TEXTS.items()])
-    sent = (feed.select("file_name", F.explode(pairs).alias("p")).select("file_name", "p.*")
-            .where("code <> ''").groupBy("field", "code", "file_name", "text")
+                      for at, (code, text) in enumerate(CODE_TEXTS.items())])
+    coded = feed.select("file_name", F.filter(pairs, lambda p: p["code"] != "").alias("pairs"))
+    sent = (coded.join(order, "file_name").select("load_order", F.explode("pairs").alias("p"))
+            .select("load_order", "p.*").groupBy("at", "code", "load_order", "text")
             .agg(F.count(F.lit(1)).alias("records")))
     rank = F.when(F.col("text").isNotNull(), F.struct(-F.col("records"), F.col("text")))
-    per_document = (sent.groupBy("field", "code", "file_name").agg(F.min_by("text", rank).alias("text"))
-                    .join(application_order(feed), "file_name"))
-    last = per_document.groupBy("field", "code").agg(
-        F.max_by(F.struct("text", "file_name"),
+    per_document = sent.groupBy("at", "code", "load_order").agg(F.min_by("text", rank).alias("text"))
+    last = per_document.groupBy("at", "code").agg(
+        F.max_by(F.struct("text", "load_order"),
                  F.when(F.col("text").isNotNull(), F.col("load_order"))).alias("last"),
         F.count(F.lit(1)).alias("documents"))
-    texts = sent.groupBy("field", "code").agg(F.count_distinct("text").alias("texts"))
-    return last.join(texts, ["field", "code"]).select(
-        "field", "code", "last.text", F.col("last.file_name").alias("text_file"), "texts", "documents")
+    texts = sent.groupBy("at", "code").agg(F.count_distinct("text").alias("texts"))
+    fields = F.array(*[F.lit(code.split(".")[-1]) for code in CODE_TEXTS])
+    return (last.join(texts, ["at", "code"]).withColumn("load_order", F.col("last.load_order"))
+            .join(order, "load_order", "left").select(
+                fields[F.col("at")].alias("field"), "code", "last.text",
+                F.col("file_name").alias("text_file"), "texts", "documents"))
 
 
 def clean_code(code: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter
 
 from documents import base_material, doc_name, feed, general
@@ -142,3 +143,10 @@ def test_current_text_of_a_code(spark):
     found = codes.code_texts(docs).where("field = 'brandCode'")
     assert {tuple(r)[1:] for r in found.collect()} == {
         ("B1", "Eta", SECOND, 4, 3), ("b1", "x", FIRST, 1, 1), ("B2", None, None, 0, 1)}
+
+
+def test_code_texts_are_not_grouped_by_long_document_names(spark):
+    frame = feed(spark, {doc_name("20240101000000"): [base_material()]})
+    plan = codes.code_texts(frame)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"keys=\[[^\]]*code#", plan)
+    assert not re.search(r"keys=\[[^\]]*code#[^\]]*file_name#", plan)
