@@ -50,3 +50,12 @@ def test_feed_scan_reads_only_needed_leaves(spark, feed):
     schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "materialDescriptions" in schema and "unitsOfMeasure" not in schema
     assert "classifications" not in schema
+
+
+@pytest.mark.parametrize("rows_of", [outer.outer_staging_rows])
+def test_joined_staging_rows_replace_blanks_in_the_key_only(feed, rows_of):
+    # Over all columns of the wide rows, the generated code gets too long for the JVM to compile.
+    last_step = rows_of(feed)._jdf.queryExecution().optimizedPlan().expressions()
+    columns = [last_step.apply(i).toString() for i in range(last_step.size())]
+    assert len(columns) >= 80
+    assert sum(c.startswith("if ") for c in columns) <= 5
