@@ -52,7 +52,7 @@ def test_feed_scan_reads_only_needed_leaves(spark, feed):
     assert "classifications" not in schema
 
 
-@pytest.mark.parametrize("rows_of", [outer.outer_staging_rows])
+@pytest.mark.parametrize("rows_of", [outer.outer_staging_rows, curated.curated_staging_rows])
 def test_joined_staging_rows_replace_blanks_in_the_key_only(feed, rows_of):
     # Over all columns of the wide rows, the generated code gets too long for the JVM to compile.
     last_step = rows_of(feed)._jdf.queryExecution().optimizedPlan().expressions()
