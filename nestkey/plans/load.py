@@ -31,7 +31,7 @@ from nestkey.plans.targets import (
     TARGET_KEYS, TARGETS, Incoming, incoming_rows, merge_target, winners)
 from nestkey.sources.landing import (
     DEFAULT_PREFIX, classify_landing_objects, parse_documents, quarantine_invalid)
-from nestkey.sources.snapshot import overwrite_table
+from nestkey.sources.snapshot import overwrite_staging, overwrite_table
 
 TARGET_TABLES = {"material": "material_target", "sales": "sales_org_target", "uom": "uom_target"}
 
@@ -80,7 +80,7 @@ def curated_master_load(feed: DataFrame, targets: dict[str, DataFrame], out_dir:
     ``order`` gives ``file_name`` and ``load_order`` of every document, if known already.
     """
     staging_path = f"{out_dir}/staging"
-    staged = overwrite_table(curated_staging_rows(feed, rules), staging_path)
+    staged = overwrite_staging(curated_staging_rows(feed, rules), staging_path)
     order = file_processing_order(feed) if order is None else order
     order = overwrite_table(order.select("file_name", "load_order"), f"{out_dir}/order")
     incoming = incoming_rows(feed, load_date, rules, folder=f"{out_dir}/incoming")
