@@ -1,8 +1,9 @@
 """Backfilling the targets from history: one run per landing month, each going on from the last.
 
-What the documents bring is worked out once for all months and sorted by month, so a run reads its
-own rows only. Each run publishes the three targets and the progress so far in one step; a backfill
-that stops anywhere goes on after the last published month.
+What the documents bring is worked out once for all months and stored with its order, sorted by month,
+so a run reads its own rows only. The winning rows of a run are stored as well, since both the count of
+changed keys and the merge need them. Each run publishes the three targets and the progress so far in
+one step; a backfill that stops anywhere goes on after the last published month.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ from nestkey.operators.rules import DEFAULT_RULES, Rules
 from nestkey.plans.load import TARGET_TABLES
 from nestkey.plans.publish import latest_run, publish_tables, read_published
 from nestkey.plans.targets import (
-    TARGET_KEYS, TARGETS, WRITTEN_BY, incoming_rows, merge_target, winners)
+    TARGET_KEYS, TARGETS, WRITTEN_BY, incoming_rows, latest_rows, merge_target)
 from nestkey.session import scratch_dir
+from nestkey.sources.snapshot import overwrite_table
 
 DOCUMENTS, PROGRESS = "documents", "months"
 PROGRESS_SCHEMA = "month date, documents long, rejected long, " + ", ".join(
@@ -37,7 +39,7 @@ def prepare_backfill(feed: DataFrame, root: str, rules: Rules = DEFAULT_RULES) -
                 .join(incoming.rejected, "file_name", "left")
                 .select("file_name", "load_order", F.col("reason").isNotNull().alias("rejected"),
                         F.trunc("landed", "month").alias("month")))
-        months = docs.select("file_name", "month")
+        months = docs.select("file_name", "month", F.col("load_order").alias("__order"))
         rows = {t: incoming.accepted(t).join(months, "file_name").sortWithinPartitions("month")
                 for t in TARGETS}
         publish_tables({**rows, DOCUMENTS: docs}, root)
@@ -66,11 +68,11 @@ def monthly_backfill(feed: DataFrame, stored: dict[str, DataFrame], root: str,
     holds the targets. With ``until`` later months are left for another call.
     """
     spark = feed.sparkSession
-    prepared = prepare_backfill(feed, f"{root}/prepared", rules)
+    prepared = prepare_backfill(feed, f"{root}/prepared-rows", rules)
     months = (prepared[DOCUMENTS].groupBy("month")
               .agg(F.count(F.lit(1)), F.count_if("rejected")).orderBy("month").collect())
     names = {t: TARGET_TABLES[t] for t in TARGETS}
-    order = prepared[DOCUMENTS].select("file_name", "load_order")
+    winning_rows = scratch_dir(spark, "backfill-winners")
     for month, documents, rejected in months:
         if until is not None and month > until:
             break
@@ -84,7 +86,8 @@ def monthly_backfill(feed: DataFrame, stored: dict[str, DataFrame], root: str,
         load_date = (month + dt.timedelta(days=31)).replace(day=1) - dt.timedelta(days=1)
         merged, counts = {}, []
         for t in TARGETS:
-            winning = winners(prepared[t].where(F.col("month") == month), order, t)
+            winning = overwrite_table(
+                latest_rows(prepared[t].where(F.col("month") == month), t), f"{winning_rows}/{month}/{t}")
             counts += changed_keys(before[t], winning, t)
             merged[names[t]] = merge_target(before[t], winning, t, load_date, keep_order=True)
         progress = spark.createDataFrame([*done, (month, documents, rejected, *counts)], PROGRESS_SCHEMA)
