@@ -2,9 +2,10 @@
 
 Steps, each a Spark job over the whole batch (no file loop):
 
-1. Build curated staging rows and overwrite the staging table (truncate and reload).
+1. Store the records that reach staging, build their curated staging rows and overwrite the
+   staging table (truncate and reload).
 2. Store the rows that each document brings to the three targets. They come from the headers
-   and one child list each, so the wide staging product is written but never read back.
+   and one child list each of the same records, not from the wide staging product.
 3. Find the documents a merge must reject (key conflicts, unparsable values) and record them.
 4. Merge the accepted documents into the three targets in processing order.
 5. Publish the three new targets together; the previous ones stay readable until then.
@@ -25,7 +26,7 @@ from nestkey.operators.ordering import (
     application_order, file_processing_order, processing_order)
 from nestkey.operators.relational import semi_join_on_key, union_all
 from nestkey.operators.rules import DEFAULT_RULES, Rules
-from nestkey.plans.curated import curated_staging_rows
+from nestkey.plans.curated import curated_staging_rows, surviving_records
 from nestkey.plans.publish import publish_tables, visible_tables
 from nestkey.plans.targets import (
     TARGET_KEYS, TARGETS, Incoming, incoming_rows, merge_target, winners)
@@ -80,10 +81,11 @@ def curated_master_load(feed: DataFrame, targets: dict[str, DataFrame], out_dir:
     ``order`` gives ``file_name`` and ``load_order`` of every document, if known already.
     """
     staging_path = f"{out_dir}/staging"
-    staged = overwrite_staging(curated_staging_rows(feed, rules), staging_path)
+    records = overwrite_table(surviving_records(feed, rules), f"{out_dir}/records")
+    staged = overwrite_staging(curated_staging_rows(records, rules), staging_path)
     order = file_processing_order(feed) if order is None else order
     order = overwrite_table(order.select("file_name", "load_order"), f"{out_dir}/order")
-    incoming = incoming_rows(feed, load_date, rules, folder=f"{out_dir}/incoming")
+    incoming = incoming_rows(feed, load_date, rules, folder=f"{out_dir}/incoming", records=records)
     run_dir = publish_tables(merged_targets(incoming, targets, order, load_date),
                              f"{out_dir}/targets")
     staging_rows = (staged.groupBy(F.col("filename").alias("file_name"))
